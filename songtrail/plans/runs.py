@@ -546,7 +546,7 @@ FEED_COVERAGE_SQL = (
 
 LISTING_REPEATS_SQL = """
 SELECT sub, sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS repeats
-FROM (SELECT sub, count(*) AS n FROM listings GROUP BY ALL, id, title, score, upvote_ratio, dt, rank, fetched_at)
+FROM (SELECT sub, count(*) AS n FROM listings GROUP BY sub, id, title, score, upvote_ratio, dt, rank, fetched_at)
 GROUP BY sub"""
 
 TITLE_SHAPE_REPORT_SQL = (
