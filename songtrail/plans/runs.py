@@ -17,7 +17,7 @@ from songtrail.functions import tracks as trk
 from songtrail.operators import catalog as cat
 from songtrail.operators import feeds as fd
 from songtrail.operators import history as hist
-from songtrail.operators import graph, lookup, playlists, reports, sketches
+from songtrail.operators import graph, lookup, models, playlists, reports, sketches
 from songtrail.plans import jobs, snapshot
 from songtrail.plans.load import read_master
 from songtrail.session import new_work_dir, shared_root
@@ -378,6 +378,19 @@ def approx_top_tracks(spark, root):
     return sketches.approx_top_tracks(history(spark, root))
 
 
+def track_mood_clusters(spark, root):
+    return models.track_mood_clusters(history(spark, root))
+
+
+def song_post_classifier(spark, root):
+    snap = _snapshot(spark, root)
+    return models.song_post_classifier(snap.posts, snap.post_tracks)
+
+
+def search_relevance_match(spark, root):
+    return models.search_relevance_match(_posts(spark, root), _t(spark, root, "track_catalog"))
+
+
 def artist_clusters(spark, root):
     shared_root(spark)
     return graph.artist_clusters(_t(spark, root, "track_catalog"))
