@@ -203,19 +203,23 @@ def artist_collaborations(history: DataFrame) -> DataFrame:
 def community_overlap(history: DataFrame) -> DataFrame:
     """Shared tracks and Jaccard similarity of every pair of communities.
 
-    Pairs come from a self-join of distinct (community, track) rows on the
-    track, so a track yields at most one row per pair of configured
-    communities, however many posts name it.
+    Each track is reduced to the sorted set of communities sharing it, and
+    tracks are counted per distinct set before any pair is formed: a set of
+    n communities yields its n(n-1)/2 pairs once, weighted by its track
+    count, however many tracks or posts carry it.  No join on the track key
+    is needed, so a track named in a third of all posts costs one row.
     """
     sets = found(history).select("subreddit", "track_id").distinct()
     sizes = sets.groupBy("subreddit").agg(F.count("*").alias("n"))
-    a = sets.select(F.col("subreddit").alias("sub_a"), "track_id")
-    b = sets.select(F.col("subreddit").alias("sub_b"), "track_id")
+    per_track = sets.groupBy("track_id").agg(F.array_sort(F.collect_set("subreddit")).alias("subs"))
+    signatures = per_track.where(F.size("subs") > 1).groupBy("subs").agg(F.count("*").alias("tracks"))
+    pairs = F.flatten(
+        F.transform("subs", lambda a: F.transform(F.filter("subs", lambda b: b > a), lambda b: F.struct(a.alias("sub_a"), b.alias("sub_b"))))
+    )
     shared = (
-        a.join(b, "track_id")
-        .where(F.col("sub_a") < F.col("sub_b"))
-        .groupBy("sub_a", "sub_b")
-        .agg(F.count("*").alias("shared"))
+        signatures.select(F.explode(pairs).alias("p"), "tracks")
+        .groupBy(F.col("p.sub_a").alias("sub_a"), F.col("p.sub_b").alias("sub_b"))
+        .agg(F.sum("tracks").alias("shared"))
     )
     na = sizes.select(F.col("subreddit").alias("sub_a"), F.col("n").alias("na"))
     nb = sizes.select(F.col("subreddit").alias("sub_b"), F.col("n").alias("nb"))
