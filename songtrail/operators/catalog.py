@@ -181,14 +181,18 @@ def _keyed_posts(posts: DataFrame) -> DataFrame:
     )
 
 
-def enrich_posts(posts: DataFrame, catalog: DataFrame, features: DataFrame) -> DataFrame:
+def enrich_posts(
+    posts: DataFrame, catalog: DataFrame, features: DataFrame, best: DataFrame | None = None
+) -> DataFrame:
     """Every post row with the details of its best catalogue track, or nulls.
 
     Two joins against the posts: the key lookup, then the details of the
     distinct matched ids.  Keys of unmatched rows are salted with the post
     id, and a popular track is split by the adaptive skew-join handling.
+    ``best`` is a stored ``best_match`` result, for callers that enrich
+    many batches against one catalogue.
     """
-    best = best_match(catalog).select(
+    best = (best if best is not None else best_match(catalog)).select(
         F.lit(True).alias("_cand"), F.col("track_key").alias("_k1"), F.col("artist_key").alias("_k2"), "track_id"
     )
     matched = _keyed_posts(posts).join(best, ["_cand", "_k1", "_k2"], "left").drop("_cand", "_k1", "_k2")
@@ -203,12 +207,14 @@ def enrich_posts(posts: DataFrame, catalog: DataFrame, features: DataFrame) -> D
     return out.select(*[F.col(c).cast("double").alias(c) if c in doubles else F.col(c) for c in out.columns])
 
 
-def enrich_tracks(posts: DataFrame, catalog: DataFrame, features: DataFrame) -> DataFrame:
+def enrich_tracks(
+    posts: DataFrame, catalog: DataFrame, features: DataFrame, best: DataFrame | None = None
+) -> DataFrame:
     """The post-to-track snapshot: one row per post row, matched or not.
 
     Numbers are doubles, as in the raw zone.
     """
-    return enrich_posts(posts, catalog, features).select(*ENRICH_COLUMNS)
+    return enrich_posts(posts, catalog, features, best).select(*ENRICH_COLUMNS)
 
 
 def join_supporting_table(catalog: DataFrame) -> DataFrame:

@@ -141,11 +141,12 @@ def write_raw_tsv(df: DataFrame, root: str, kind: str) -> None:
     )
 
 
-def read_raw_tsv(spark: SparkSession, root: str, kind: str) -> DataFrame:
+def read_raw_tsv(spark: SparkSession, root: str, kind: str, folders: list[str] | None = None) -> DataFrame:
     """Typed rows of a landed zone read from files, with ``_bad`` and the file path.
 
     ``dt`` and ``sub`` come from the folders with declared types, so a
-    community named ``0451`` stays text.
+    community named ``0451`` stays text.  With ``folders`` (paths below
+    ``root``) only those are listed and read, not the whole zone.
     """
     fields, _, _ = _layout(kind)
     schema = _strings(fields).add("dt", T.DateType()).add("sub", T.StringType())
@@ -153,7 +154,7 @@ def read_raw_tsv(spark: SparkSession, root: str, kind: str) -> DataFrame:
         spark.read.schema(schema)
         .options(**READ_OPTIONS)
         .option("basePath", root)
-        .csv(root)
+        .csv(folders if folders else root)
         .withColumn("file_path", F.col("_metadata.file_path"))
         .withColumn("line_no", F.lit(None).cast("int"))
     )
