@@ -38,13 +38,8 @@ def approx_score_quantiles(posts: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     )
 
 
-def misra_gries(keys: DataFrame, column: str, counters: int = HEAVY_COUNTERS) -> DataFrame:
-    """Merged Misra-Gries summary: (key, lower-bound count) per candidate.
-
-    Each partition keeps its ``counters`` largest counts minus the next
-    count; summing the partition summaries undercounts any key by at most
-    N / (counters + 1).
-    """
+def _summaries(keys: DataFrame, column: str, counters: int) -> DataFrame:
+    """Per-partition Misra-Gries summaries plus one null-key row holding the partition's row count."""
 
     def reduce(counts: pd.Series, k: int) -> pd.Series:
         if len(counts) <= k:
@@ -56,7 +51,9 @@ def misra_gries(keys: DataFrame, column: str, counters: int = HEAVY_COUNTERS) ->
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             vc = pdf[column].value_counts()
             counts = vc if counts is None else counts.add(vc, fill_value=0)
             if len(counts) > 4 * counters:
@@ -64,18 +61,39 @@ def misra_gries(keys: DataFrame, column: str, counters: int = HEAVY_COUNTERS) ->
         if counts is not None and len(counts):
             counts = reduce(counts, counters)
             yield pd.DataFrame({column: counts.index.astype(str), "n": counts.values.astype("int64")})
+        yield pd.DataFrame({column: pd.Series([None], dtype=object), "n": [rows]})
 
     part = keys.select(column).where(F.col(column).isNotNull()).mapInPandas(summarise, f"{column} string, n long")
     return part.groupBy(column).agg(F.sum("n").alias("n"))
 
 
+def misra_gries(keys: DataFrame, column: str, counters: int = HEAVY_COUNTERS) -> DataFrame:
+    """Merged Misra-Gries summary: (key, lower-bound count) per candidate.
+
+    Each partition keeps its ``counters`` largest counts minus the next
+    count; summing the partition summaries undercounts any key by at most
+    N / (counters + 1).
+    """
+    return _summaries(keys, column, counters).where(F.col(column).isNotNull())
+
+
 def approx_top_tracks(
     history: DataFrame, share: float = 0.001, counters: int = HEAVY_COUNTERS
 ) -> DataFrame:
-    """Tracks whose row share exceeds ``share``, with a lower-bound row estimate."""
-    rows = history.where(F.col("is_found"))
-    total = rows.count()
-    summary = misra_gries(rows, "track_id", counters)
-    cut = (share - 1.0 / (counters + 1)) * total
-    cut = max(cut, share * total / 2.0)
-    return summary.where(F.col("n") >= F.lit(cut)).select("track_id", F.col("n").cast("double").alias("rows_est"))
+    """Tracks whose row share exceeds ``share``, with a lower-bound row estimate.
+
+    The row total comes out of the same pass as the summaries (a null-key
+    row per partition), so the history is read once; the one-row total is
+    then joined to the merged candidates.
+    """
+    merged = _summaries(history.where(F.col("is_found")), "track_id", counters)
+    total = merged.where(F.col("track_id").isNull()).select(F.col("n").alias("_total"))
+    cut = F.greatest(
+        (F.lit(share) - F.lit(1.0 / (counters + 1))) * F.col("_total"), F.lit(share / 2.0) * F.col("_total")
+    )
+    return (
+        merged.where(F.col("track_id").isNotNull())
+        .join(F.broadcast(total), F.lit(True))
+        .where(F.col("n") >= cut)
+        .select("track_id", F.col("n").cast("double").alias("rows_est"))
+    )
