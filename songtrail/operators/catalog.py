@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from songtrail import schemas
 from songtrail.functions import titles, tracks
+from songtrail.session import shared_root
 
 
 def distinct_payloads(catalog: DataFrame) -> DataFrame:
@@ -187,7 +188,8 @@ def enrich_posts(
     """Every post row with the details of its best catalogue track, or nulls.
 
     Two joins against the posts: the key lookup, then the details of the
-    distinct matched ids.  Keys of unmatched rows are salted with the post
+    distinct matched ids.  The matched posts are checkpointed, so the
+    posts are computed once.  Keys of unmatched rows are salted with the post
     id, and a popular track is split by the adaptive skew-join handling.
     ``best`` is a stored ``best_match`` result, for callers that enrich
     many batches against one catalogue.
@@ -196,6 +198,11 @@ def enrich_posts(
         F.lit(True).alias("_cand"), F.col("track_key").alias("_k1"), F.col("artist_key").alias("_k2"), "track_id"
     )
     matched = _keyed_posts(posts).join(best, ["_cand", "_k1", "_k2"], "left").drop("_cand", "_k1", "_k2")
+    # Both the id lookup and the final join read the matched posts: store
+    # them once in the shared checkpoint folder instead of computing the
+    # snapshot twice.
+    shared_root(posts.sparkSession)
+    matched = matched.checkpoint(eager=True)
     details = fetch_details(catalog, features, distinct_track_ids(matched)).select(
         F.lit(True).alias("_has"), F.col("track_id").alias("_id"), *[c for c in FLAT_TRACK_COLUMNS if c != "track_id"]
     )
