@@ -123,16 +123,18 @@ def write_raw_tsv(df: DataFrame, root: str, kind: str) -> None:
     """Land rows as TSV under ``dt=/sub=`` folders.
 
     Only the (dt, sub) folders present in ``df`` are replaced; each holds one
-    file, since a folder is one community's day of top posts.  The explicit
-    task count keeps adaptive execution from merging the writes of many
-    folders into one task.
+    file, since a folder is one community's day of top posts.  Rows are
+    dealt to a fixed number of tasks by a hash of both keys: partitioning on
+    the bare keys would be dropped as already satisfied by an upstream
+    window on (dt, sub), whose shuffle adaptive execution may then coalesce
+    into a single task writing every folder.
     """
     fields, _, _ = _layout(kind)
     LANDED_ROOTS.add(root.rstrip("/"))
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.select("dt", "sub", *fields)
-        .repartition(tasks, "dt", "sub")
+        .repartition(tasks, F.xxhash64("dt", "sub"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**TSV_OPTIONS)
