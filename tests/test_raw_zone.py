@@ -77,3 +77,20 @@ def test_expire_only_drops_zones_of_this_run(spark, tmp_dir):
     assert [e[1] for e in expired] == ["2020-01-01"]
     assert not os.path.exists(os.path.join(root, "dt=2020-01-01", "sub=a"))
     assert os.path.exists(os.path.join(root, "dt=2024-06-01"))
+
+
+def test_landing_writes_one_file_per_folder(spark, small, tmp_dir):
+    from songtrail.operators import feeds as fd
+    from songtrail.sources.feeds import expand_feeds
+    from songtrail.sources.tables import read_table
+
+    posts = fd.ingest_posts(read_table(spark, small, "listings"), expand_feeds(read_table(spark, small, "feed_config")))
+    root = os.path.join(tmp_dir, "posts")
+    raw_zone.write_raw_tsv(posts, root, "posts")
+    folders = {}
+    for dirpath, _, files in os.walk(root):
+        data = [f for f in files if f.startswith("part-")]
+        if data:
+            folders[dirpath] = len(data)
+    assert len(folders) == posts.select("dt", "sub").distinct().count()
+    assert set(folders.values()) == {1}
