@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from songtrail.llm.common import runs, stored
 from songtrail.llm.components import components
+from songtrail.operators.util import broadcast_if_small
 from songtrail.sources.tables import read_table
 
 SIMILAR = 80  # per cent of the union that two sets must share
@@ -28,6 +29,7 @@ TOKENS = 64  # minwise tokens per set
 TREES = 3
 BRANCHES = 3  # tokens followed at the root; two further down
 NODE = 512  # sets that a task compares exhaustively
+BROADCAST = 2_000_000  # family members, at 24 bytes each, that are broadcast; more are shuffled
 PIVOTS = 16  # members, about, that a large node is compared with
 # Agreeing tokens of 64: a pair may be similar; a member is as good as its
 # pivot; a set may be similar to something that stopped at the pivot.  Sets at
@@ -69,19 +71,27 @@ def tokens(members: np.ndarray) -> np.ndarray:
 
 
 def text_sets(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, tokens); equal sets have equal keys, empty ones a null key."""
+    """(doc_id, n_shingles, set_key, tokens, marks); equal sets have equal keys, empty ones a null key.
+
+    Marks are the tokens' lower halves: enough to compare two sets at half the size.
+    """
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch.text:
                 found = shingles(text, size)
-                full = len(found) > 0
-                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()) if full else None, tokens(found).tobytes() if full else None))
-            counts, keys, sketches = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pd.DataFrame({"doc_id": batch.doc_id, "n_shingles": counts, "set_key": keys, "tokens": sketches})
+                if len(found):
+                    least = tokens(found)
+                    rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), least.tobytes(), least.astype(np.uint16).tobytes()))
+                else:
+                    rows.append((0, None, None, None))
+            measured = pd.DataFrame(rows, columns=["n_shingles", "set_key", "tokens", "marks"])
+            measured.insert(0, "doc_id", batch.doc_id.to_numpy())
+            yield measured
 
-    return docs.select("doc_id", "text").mapInPandas(measure, "doc_id bigint, n_shingles bigint, set_key binary, tokens binary")
+    schema = "doc_id bigint, n_shingles bigint, set_key binary, tokens binary, marks binary"
+    return docs.select("doc_id", "text").mapInPandas(measure, schema)
 
 
 def _star(linked: np.ndarray, ids: np.ndarray) -> list[tuple[int, int]]:
@@ -122,10 +132,13 @@ def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for group in runs(batches, "path", "part"):
         if len(group) > 1:
             ids, path = group.id.to_numpy(), int(group.path.iloc[0])
-            sketch = np.frombuffer(b"".join(group.tokens), dtype=np.uint32).reshape(len(ids), TOKENS)
-            agree = np.zeros((len(ids), len(ids)), dtype=np.uint8)
-            for column in sketch.T:
-                agree += column[:, None] == column[None, :]
+            sketch = np.frombuffer(b"".join(group.marks), dtype=np.uint16).reshape(len(ids), TOKENS)
+            if len(ids) <= 32:
+                agree = (sketch[:, None, :] == sketch[None, :, :]).sum(axis=2)
+            else:
+                agree = np.zeros((len(ids), len(ids)), dtype=np.uint8)
+                for column in sketch.T:
+                    agree += column[:, None] == column[None, :]
             linked = agree >= MAYBE
             pivot = group["pivot"].to_numpy()
             if pivot.any():
@@ -154,7 +167,7 @@ def _token(number) -> F.Column:
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between sets that met in a tree and may be similar, as stars.
 
-    ``sets`` has id and tokens.  Loops until no large node is open; a round
+    ``sets`` has id, tokens and marks.  Loops until no large node is open; a round
     always closes at least the pivots, and dissimilar sets part quickly.
     """
     roots = F.array(*(F.xxhash64(F.lit(k), _token(F.lit(k))) for k in range(TREES * BRANCHES)))
@@ -163,7 +176,7 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     while True:
         open_rows = stored(open_rows.distinct(), "paths")
         sizes = open_rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
-        nodes = open_rows.join(sizes, "path").join(sets, "id")
+        nodes = open_rows.join(sizes, "path").join(sets.select("id", "marks"), "id")
         pivot = F.pmod(F.xxhash64("id", "path"), F.col("n")) < PIVOTS
         met = stored(_deal(nodes, "path", NODE, pivot).mapInPandas(_meet, "path bigint, a bigint, b bigint"), "met")
         links = met.where("b is not null").select("a", "b")
@@ -172,7 +185,7 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         if left.isEmpty():
             return found
         chosen = F.array(*(F.pmod(F.xxhash64("path", F.lit(k)), F.lit(TOKENS)).cast("int") for k in range(2)))
-        deeper = left.join(sets, "id").withColumn("at", F.explode(chosen))
+        deeper = left.join(sets.select("id", "tokens"), "id").withColumn("at", F.explode(chosen))
         open_rows = deeper.select("id", F.xxhash64("path", "at", _token(F.col("at"))).alias("path"))
 
 
@@ -183,24 +196,35 @@ def _confirm(size: int, least: int):
         for group in runs(batches, "family", "part"):
             ids = group.id.to_numpy()
             sets = [shingles(t, size) for t in group.text]
-            groups: list[list[int]] = []
-            for k, own in enumerate(sets):
-                joined = [g for g in groups if any(_similar(own, sets[m], least) for m in g)]
-                groups = [g for g in groups if all(g is not j for j in joined)] + [[k, *(m for g in joined for m in g)]]
-            links = [(int(ids[g].min()), int(i)) for g in groups for i in ids[g]]
+            links = _star(_linked(sets, least), ids)
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return confirm
 
 
-def _similar(x: np.ndarray, y: np.ndarray, least: int) -> bool:
-    """Whether the sets share ``least`` per cent of their union."""
-    if 100 * min(len(x), len(y)) < least * max(len(x), len(y)):
-        return False
-    both = np.concatenate([x, y])
-    both.sort()
-    shared = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * shared >= least * (len(x) + len(y) - shared)
+def _linked(sets: list[np.ndarray], least: int) -> np.ndarray:
+    """Which pairs of sets share ``least`` per cent of their union."""
+    sizes = np.array([len(x) for x in sets], dtype=np.int64)
+    shared = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    values, place, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = np.cumsum(uses > 1) - 1
+    columns = int(common[-1]) + 1 if len(values) else 0
+    if len(sets) > 8 and columns <= 1 << 16:
+        owner = np.repeat(np.arange(len(sets)), sizes)[uses[place] > 1]
+        column = common[place[uses[place] > 1]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        for first in range(0, columns, 4096):
+            lo, hi = np.searchsorted(column, [first, first + 4096])
+            holds = np.zeros((len(sets), 4096), dtype=np.float32)
+            holds[owner[lo:hi], column[lo:hi] - first] = 1.0
+            shared += (holds @ holds.T).astype(np.int64)
+    else:
+        for i in range(len(sets)):
+            for j in range(i):
+                if 100 * min(sizes[i], sizes[j]) >= least * max(sizes[i], sizes[j]):
+                    shared[i, j] = shared[j, i] = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+    return (100 * shared >= least * (sizes[:, None] + sizes[None, :] - shared)) & (shared > 0)
 
 
 def confirmed_links(docs: DataFrame, families: DataFrame, size: int, least: int) -> DataFrame:
@@ -212,6 +236,8 @@ def confirmed_links(docs: DataFrame, families: DataFrame, size: int, least: int)
     """
     sizes = families.groupBy("component").agg(F.count("*").alias("n"))
     rows = families.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("family"), "n")
+    # a few numbers per member spare the shuffle of all texts, as long as they are few enough
+    rows = broadcast_if_small(stored(rows, "members"), BROADCAST)
     texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(rows, "id"), "families")
     pivot = F.pmod(F.xxhash64("id", F.lit(9)), F.col("n")) < PIVOTS
     confirm = _confirm(size, least)
@@ -249,8 +275,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, least: int = SIMILAR) -> Dat
     """
     sets = stored(text_sets(docs, size), "text-sets")
     named = sets.where("set_key is not null")
-    firsts = stored(named.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")), "distinct-sets")
-    families = components(candidate_links(firsts.select("id", "tokens")))
+    firsts = stored(named.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"), F.first("marks").alias("marks")), "distinct-sets")
+    families = components(candidate_links(firsts))
     linked = components(confirmed_links(docs, families, size, least))
     classes = firsts.select("set_key", "id").join(linked.withColumnRenamed("node", "id"), "id", "left")
     classes = classes.select("set_key", F.coalesce("component", "id").alias("component"))
