@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
-
 
 def artist_edges(catalog: DataFrame) -> DataFrame:
     """Undirected links (a, b) with a the smallest artist id of a track."""
@@ -23,13 +21,13 @@ def artist_edges(catalog: DataFrame) -> DataFrame:
     return hub.select(F.col("hub").alias("a"), F.col("v").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label): label is the smallest node id reachable from node."""
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.checkpoint()
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         # neighbours' labels
         spread = (
             both.join(labels.withColumnRenamed("node", "b"), "b")

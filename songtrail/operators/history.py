@@ -19,10 +19,12 @@ KEY = ["post_id", "_meta_dt"]
 
 
 def slice_dates(df: DataFrame, start, end, column: str = "dt") -> DataFrame:
-    """Rows with ``column`` between ``start`` and ``end``, both inclusive."""
-    if start is None and end is None:
-        return df
-    return df.where(F.col(column).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    """Rows with ``column`` between ``start`` and ``end``, both inclusive; a bound of None is open."""
+    if start is not None:
+        df = df.where(F.col(column) >= F.lit(start).cast("date"))
+    if end is not None:
+        df = df.where(F.col(column) <= F.lit(end).cast("date"))
+    return df
 
 
 def stage_columns(joined: DataFrame) -> DataFrame:

@@ -22,20 +22,11 @@ BATCH_SIZE = 50
 def request_plan(ids: DataFrame, batch_size: int = BATCH_SIZE, id_col: str = "track_id") -> DataFrame:
     """(id, request) pairs: distinct ids dealt into requests of at most ``batch_size``."""
     distinct = ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()).distinct()
-    tagged = distinct.withColumn("_part", F.spark_partition_id())
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            idx = pd.RangeIndex(seen, seen + len(pdf))
-            seen += len(pdf)
-            req = pdf["_part"].astype(str) + "-" + (idx // batch_size).astype(str)
-            yield pd.DataFrame({"id": pdf["id"].values, "request": req.values})
-
-    out = tagged.mapInPandas(deal, "id string, request string")
-    return out.withColumnRenamed("id", id_col)
+    # the generated id holds the partition above bit 33 and the row's place in it below
+    numbered = distinct.withColumn("_n", F.monotonically_increasing_id())
+    place = F.floor(F.col("_n").bitwiseAND((1 << 33) - 1) / batch_size)
+    request = F.concat_ws("-", F.shiftright("_n", 33).cast("string"), place.cast("string"))
+    return numbered.select(F.col("id").alias(id_col), request.alias("request"))
 
 
 def batched_lookup(

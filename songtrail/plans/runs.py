@@ -199,8 +199,16 @@ def check_required(spark, root):
 
 
 def split_supporting(spark, root):
-    rows = load_landed_post_tracks(spark, root).where(F.col("supporting_artists").isNotNull())
-    first = rows.groupBy("dt", "sub", "post_id").agg(F.min("supporting_artists").alias("s"))
+    return first_supporting(_t(spark, root, "landed_track_lines"))
+
+
+def first_supporting(lines):
+    """Supporting artists of each landed (day, community, post), from the first line that names any."""
+    typed = raw_zone.parse_lines(lines, "tracks")
+    rows = typed.where(~F.col("_bad") & F.col("dt").isNotNull() & F.col("supporting_artists").isNotNull())
+    first = rows.groupBy("dt", "sub", "post_id").agg(
+        F.min_by("supporting_artists", F.struct("file_path", "line_no")).alias("s")
+    )
     return first.select("dt", "sub", "post_id", trk.split_supporting("s").alias("artists"))
 
 
@@ -353,9 +361,9 @@ def batched_lookup(spark, root):
     """Matched ids dealt into requests of at most 50, each resolved against the catalogue."""
     catalog, features = _t(spark, root, "track_catalog"), _t(spark, root, "audio_features")
     ids = cat.matched_ids(_posts(spark, root), catalog)
-    requests = lookup.request_plan(ids)
-    details = cat.fetch_details(catalog, features, requests)
-    return details.join(requests.select("track_id"), "track_id").select(
+    requests = lookup.request_plan(ids).groupBy("request").agg(F.collect_list("track_id").alias("ids"))
+    asked = requests.select(F.explode("ids").alias("track_id"))
+    return cat.fetch_details(catalog, features, asked).select(
         "track_id", "track_name", "track_popularity", "artist_name", "supporting_artists", "duration_ms"
     )
 
@@ -428,9 +436,9 @@ WRITE_POST_MASTER_SQL = (
 )
 
 SPLIT_SUPPORTING_SQL = (
-    "SELECT dt, sub, post_id, string_split(min(supporting_artists), ', ') AS artists FROM ("
-    + raw_zone.LOAD_LANDED_POST_TRACKS_SQL
-    + ") WHERE supporting_artists IS NOT NULL GROUP BY dt, sub, post_id"
+    "SELECT dt, sub, post_id, string_split(arg_min(supporting_artists, (file_path, line_no)), ', ') AS artists FROM ("
+    + raw_zone.LANDED_TRACKS_TYPED_SQL
+    + ") WHERE NOT bad AND supporting_artists IS NOT NULL GROUP BY dt, sub, post_id"
 )
 
 ROUND_TRACK_NUMBERS_SQL = (
