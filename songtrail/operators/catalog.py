@@ -224,6 +224,22 @@ def enrich_tracks(
     return enrich_posts(posts, catalog, features, best).select(*ENRICH_COLUMNS)
 
 
+def match_details(catalog: DataFrame, features: DataFrame) -> DataFrame:
+    """Each lookup key with the details of its best track, to be stored by callers that enrich many batches."""
+    best = best_match(catalog).select("track_key", "artist_key", "track_id")
+    return best.join(flatten_tracks(catalog, features), "track_id")
+
+
+def enrich_from_details(posts: DataFrame, details: DataFrame) -> DataFrame:
+    """The same rows as ``enrich_tracks``, by one join with stored ``match_details``."""
+    side = details.select(
+        F.lit(True).alias("_cand"), F.col("track_key").alias("_k1"), F.col("artist_key").alias("_k2"), *FLAT_TRACK_COLUMNS
+    )
+    out = _keyed_posts(posts).join(side, ["_cand", "_k1", "_k2"], "left")
+    doubles = ["track_popularity", "duration_ms"] + schemas.MEASURES
+    return out.select(*[F.col(c).cast("double").alias(c) if c in doubles else F.col(c) for c in ENRICH_COLUMNS])
+
+
 def join_supporting_table(catalog: DataFrame) -> DataFrame:
     """Raw-zone supporting artist text of each distinct catalogue id."""
     return distinct_payloads(catalog).select(

@@ -143,6 +143,12 @@ def write_raw_tsv(df: DataFrame, root: str, kind: str) -> None:
     )
 
 
+def clear_folder(spark: SparkSession, folder: str, kind: str) -> None:
+    """Replace a landed folder by one that holds only a header."""
+    nothing = spark.createDataFrame([], _strings(_layout(kind)[0]))
+    nothing.coalesce(1).write.mode("overwrite").options(**TSV_OPTIONS).csv(folder)
+
+
 def read_raw_tsv(spark: SparkSession, root: str, kind: str, folders: list[str] | None = None) -> DataFrame:
     """Typed rows of a landed zone read from files, with ``_bad`` and the file path.
 
