@@ -27,26 +27,34 @@ TRAIN_WINDOW = 32
 LETTER = re.compile(r"[^\W\d_]")
 
 
+def _softsign(x: np.ndarray) -> np.ndarray:
+    """x / (1 + |x|) in place: bends like tanh and costs a seventh of it; its slope is (1 - |result|) ** 2."""
+    x /= np.abs(x) + np.float32(1)
+    return x
+
+
 def _run(wx: np.ndarray, u: np.ndarray, steps: np.ndarray, keep: bool = False):
-    """Hidden states of one direction; steps holds byte values by (time, sequence).
+    """Hidden states of one direction, by (time, unit, sequence); steps holds byte values by (time, sequence).
 
-    The gates' weights are halved beforehand where sigmoid(x) is computed as
-    (1 + tanh(x / 2)) / 2, so one tanh call serves both gates.
+    Sequences lie along the last axis, so every gate is one contiguous block.
+    A gate is (1 + softsign(x)) / 2.
     """
-    h = np.zeros((steps.shape[1], u.shape[0]), dtype=np.float32)
-    size = u.shape[0]
+    size = u.shape[1]
+    h = np.zeros((size, steps.shape[1]), dtype=np.float32)
     out = np.empty((len(steps), *h.shape), dtype=np.float32)
     saved = []
-    for t, x in enumerate(steps):
-        a = wx[x]
-        g = h @ u
-        gates = np.tanh(a[:, : 2 * size] + g[:, : 2 * size])
-        gates *= 0.5
-        gates += 0.5
-        z, r = gates[:, :size], gates[:, size:]
-        n = np.tanh(a[:, 2 * size :] + r * g[:, 2 * size :])
+    for t, x in enumerate(steps.astype(np.intp)):
+        a = np.take(wx, x, axis=1, mode="clip")
+        g = u @ h
+        a[: 2 * size] += g[: 2 * size]
+        gates = _softsign(a[: 2 * size])
+        gates *= np.float32(0.5)
+        gates += np.float32(0.5)
+        z, r = gates[:size], gates[size:]
+        a[2 * size :] += r * g[2 * size :]
+        n = _softsign(a[2 * size :])
         if keep:
-            saved.append((h, z, r, n, g[:, 2 * size :]))
+            saved.append((h, z, r, n, g[2 * size :]))
         h = n + z * (h - n)
         out[t] = h
     return out, saved
@@ -54,23 +62,33 @@ def _run(wx: np.ndarray, u: np.ndarray, steps: np.ndarray, keep: bool = False):
 
 def _back(u: np.ndarray, steps: np.ndarray, saved: list, d_out: np.ndarray, d_wx: np.ndarray, d_u: np.ndarray) -> None:
     """Adds one direction's gradients, from the last step to the first."""
-    size = u.shape[0]
+    size = u.shape[1]
     dh = np.zeros_like(d_out[0])
-    inputs = np.empty((*steps.shape, 3 * size), dtype=np.float32)
+    inputs = np.empty((3 * size, *steps.shape), dtype=np.float32)
     for t in range(len(steps) - 1, -1, -1):
         h, z, r, n, gn = saved[t]
         dh = dh + d_out[t]
-        dn = dh * (1 - z) * (1 - n * n)
-        # a gate's slope by its halved input is 2 z (1 - z)
-        da = np.concatenate([dh * (h - n) * 2 * z * (1 - z), dn * gn * 2 * r * (1 - r), dn], axis=1)
+        dn = dh * (1 - z) * (1 - np.abs(n)) ** 2
+        slope = [0.5 * (1 - np.abs(2 * gate - 1)) ** 2 for gate in (z, r)]
+        da = np.concatenate([dh * (h - n) * slope[0], dn * gn * slope[1], dn])
         dg = da.copy()
-        dg[:, 2 * size :] *= r
-        inputs[t] = da
-        d_u += h.T @ dg
-        dh = dh * z + dg @ u.T
+        dg[2 * size :] *= r
+        inputs[:, t] = da
+        d_u += dg @ h.T
+        dh = dh * z + u.T @ dg
     byte = steps.reshape(-1)
-    for k, column in enumerate(inputs.reshape(-1, 3 * size).T):
-        d_wx[:, k] += np.bincount(byte, column, 256)
+    for k, row in enumerate(inputs.reshape(3 * size, -1)):
+        d_wx[k] += np.bincount(byte, row, 256)
+
+
+def _shares(w: dict[str, np.ndarray], states: np.ndarray) -> np.ndarray:
+    """Softmax over the languages at each position."""
+    p = w["out"] @ states
+    p += w["bias"][:, None]
+    p -= p.max(axis=1, keepdims=True)
+    np.exp(p, out=p)
+    p /= p.sum(axis=1, keepdims=True)
+    return p
 
 
 @dataclass
@@ -79,15 +97,11 @@ class LanguageModel:
     weights: dict[str, np.ndarray]
 
     def positions(self, steps: np.ndarray) -> np.ndarray:
-        """Probability of each language at each position, by (time, sequence, language)."""
+        """Probability of each language at each position, by (time, language, sequence)."""
         w = self.weights
         ahead, _ = _run(w["wx1"], w["u1"], steps)
         behind, _ = _run(w["wx2"], w["u2"], steps[::-1])
-        size = ahead.shape[2]
-        logits = ahead @ w["out"][:size] + behind[::-1] @ w["out"][size:] + w["bias"]
-        np.exp(logits - logits.max(axis=2, keepdims=True), out=logits)
-        logits /= logits.sum(axis=2, keepdims=True)
-        return logits
+        return _shares(w, np.concatenate([ahead, behind[::-1]], axis=1))
 
     def score(self, texts: pd.Series, block: int = 2048) -> pd.DataFrame:
         """Best language and its probability for each text; a text without letters has none."""
@@ -105,8 +119,8 @@ class LanguageModel:
         sums = np.zeros((len(rows), len(self.languages)))
         for k in range(0, len(rows), block):
             p = self.positions(np.ascontiguousarray(rows[k : k + block].T))
-            p *= (np.arange(WINDOW)[:, None] < filled[k : k + block])[:, :, None]
-            sums[k : k + block] = p.sum(axis=0)
+            p *= (np.arange(WINDOW)[:, None] < filled[k : k + block])[:, None, :]
+            sums[k : k + block] = p.sum(axis=0).T
         total = np.zeros((len(raw), len(self.languages)))
         np.add.at(total, np.repeat(np.arange(len(raw)), windows), sums)
         share = total / np.maximum(sizes, 1)[:, None]
@@ -125,11 +139,11 @@ def train(texts: list[str], langs: list[str], hidden: int = 8, steps: int = 300,
     usable = [k for k, r in enumerate(raw) if len(r) >= 8]
     groups = [[k for k in usable if langs[k] == name] for name in names]
     w = {
-        "wx1": rng.normal(0, 0.3, (256, 3 * hidden)),
-        "wx2": rng.normal(0, 0.3, (256, 3 * hidden)),
-        "u1": rng.normal(0, 0.3, (hidden, 3 * hidden)),
-        "u2": rng.normal(0, 0.3, (hidden, 3 * hidden)),
-        "out": rng.normal(0, 0.3, (2 * hidden, len(names))),
+        "wx1": rng.normal(0, 0.3, (3 * hidden, 256)),
+        "wx2": rng.normal(0, 0.3, (3 * hidden, 256)),
+        "u1": rng.normal(0, 0.3, (3 * hidden, hidden)),
+        "u2": rng.normal(0, 0.3, (3 * hidden, hidden)),
+        "out": rng.normal(0, 0.3, (len(names), 2 * hidden)),
         "bias": np.zeros(len(names)),
     }
     w = {k: v.astype(np.float32) for k, v in w.items()}
@@ -149,18 +163,16 @@ def train(texts: list[str], langs: list[str], hidden: int = 8, steps: int = 300,
             x[:, b] = piece
         ahead, saved1 = _run(w["wx1"], w["u1"], x, keep=True)
         behind, saved2 = _run(w["wx2"], w["u2"], x[::-1], keep=True)
-        states = np.concatenate([ahead, behind[::-1]], axis=2)
-        logits = states @ w["out"] + w["bias"]
-        p = np.exp(logits - logits.max(axis=2, keepdims=True))
-        p /= p.sum(axis=2, keepdims=True)
-        p[:, np.arange(batch), target] -= 1
+        states = np.concatenate([ahead, behind[::-1]], axis=1)
+        p = _shares(w, states)
+        p[:, target, np.arange(batch)] -= 1
         p /= p.shape[0] * batch
         grads = {k: np.zeros_like(v) for k, v in w.items()}
-        grads["out"] = states.reshape(-1, 2 * hidden).T @ p.reshape(-1, len(names))
-        grads["bias"] = p.sum(axis=(0, 1))
-        d_states = p @ w["out"].T
-        _back(w["u1"], x, saved1, d_states[:, :, :hidden], grads["wx1"], grads["u1"])
-        _back(w["u2"], x[::-1], saved2, d_states[::-1, :, hidden:], grads["wx2"], grads["u2"])
+        grads["out"] = np.tensordot(p, states, ([0, 2], [0, 2]))
+        grads["bias"] = p.sum(axis=(0, 2))
+        d_states = w["out"].T @ p
+        _back(w["u1"], x, saved1, d_states[:, :hidden], grads["wx1"], grads["u1"])
+        _back(w["u2"], x[::-1], saved2, d_states[::-1, hidden:], grads["wx2"], grads["u2"])
         rate = 0.02 * (1 - step / (steps + 1))
         for k, g in grads.items():
             first[k] += 0.1 * (g - first[k])
