@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from songtrail.llm.common import stored
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every vertex is either a root or has one link, straight to its root."""
+    ends = links.select(F.col("a").alias("vertex"), F.lit(1).alias("up")).unionByName(links.select(F.col("b").alias("vertex"), F.lit(0).alias("up")))
+    seen = ends.groupBy("vertex").agg(F.sum("up").alias("ups"), F.min("up").alias("root"))
+    return seen.where("ups > 1 or (ups = 1 and root = 0)").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -25,18 +28,13 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = stored(links, "links")
-    before = _state(links)
-    while before[0]:
+    while not _settled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         lower = large.groupBy("a").agg(F.min("b").alias("least"))
         moved = large.join(lower, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = stored(moved.unionByName(lower.select("a", F.col("least").alias("b"))).distinct(), "links")
-        after = _state(links)
-        if after == before:
-            break
-        before = after
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

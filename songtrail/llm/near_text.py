@@ -168,13 +168,13 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between sets that met in a tree and may be similar, as stars.
 
     ``sets`` has id, tokens and marks.  Loops until no large node is open; a round
-    always closes at least the pivots, and dissimilar sets part quickly.
+    always closes at least the pivots, and dissimilar sets part quickly.  No set
+    comes twice to a node: paths hash all that led there.
     """
     roots = F.array(*(F.xxhash64(F.lit(k), _token(F.lit(k))) for k in range(TREES * BRANCHES)))
     open_rows = sets.select("id", F.explode(roots).alias("path"))
     found = None
     while True:
-        open_rows = stored(open_rows.distinct(), "paths")
         sizes = open_rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
         nodes = open_rows.join(sizes, "path").join(sets.select("id", "marks"), "id")
         pivot = F.pmod(F.xxhash64("id", "path"), F.col("n")) < PIVOTS
@@ -185,7 +185,7 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         if left.isEmpty():
             return found
         chosen = F.array(*(F.pmod(F.xxhash64("path", F.lit(k)), F.lit(TOKENS)).cast("int") for k in range(2)))
-        deeper = left.join(sets.select("id", "tokens"), "id").withColumn("at", F.explode(chosen))
+        deeper = left.join(sets.select("id", "tokens"), "id").withColumn("at", F.explode(F.array_distinct(chosen)))
         open_rows = deeper.select("id", F.xxhash64("path", "at", _token(F.col("at"))).alias("path"))
 
 
@@ -227,8 +227,8 @@ def _linked(sets: list[np.ndarray], least: int) -> np.ndarray:
     return (100 * shared >= least * (sizes[:, None] + sizes[None, :] - shared)) & (shared > 0)
 
 
-def confirmed_links(docs: DataFrame, families: DataFrame, size: int, least: int) -> DataFrame:
-    """True links between the texts of each family, as stars that join what is reachable.
+def confirmed_groups(docs: DataFrame, families: DataFrame, size: int, least: int) -> DataFrame:
+    """(node, component) of the texts in each family that true links join.
 
     A family beyond one task's size is compared part by part, each with some
     shared pivots.  If that leaves it in pieces, all but its largest piece are
@@ -242,15 +242,16 @@ def confirmed_links(docs: DataFrame, families: DataFrame, size: int, least: int)
     pivot = F.pmod(F.xxhash64("id", F.lit(9)), F.col("n")) < PIVOTS
     confirm = _confirm(size, least)
     links = stored(_deal(texts, "family", NODE, pivot).mapInPandas(confirm, "a bigint, b bigint"), "confirmed")
+    groups = components(links)
     large = texts.where(F.col("n") > NODE).drop("text")
     if large.isEmpty():
-        return links
-    pieces = large.join(components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("piece", F.coalesce("component", "id"))
+        return groups
+    pieces = large.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("piece", F.coalesce("component", "id"))
     counts = pieces.groupBy("family", "piece").agg(F.count("*").alias("m"))
     main = counts.groupBy("family").agg(F.max_by("piece", F.struct("m", "piece")).alias("main"))
     rest = stored(pieces.join(main, "family").where("piece != main").select("id", "family"), "rest")
     if rest.isEmpty():
-        return links
+        return groups
     # deal the pieces in blocks, each against every part of its family
     blocks = rest.groupBy("family").agg(F.ceil(F.count("*") / NODE).cast("int").alias("blocks"))
     whole = texts.join(blocks, "family").withColumn("parts", F.ceil(F.col("n") / NODE).cast("int"))
@@ -261,7 +262,7 @@ def confirmed_links(docs: DataFrame, families: DataFrame, size: int, least: int)
     asked = whole.join(rest, ["family", "id"], "left_semi").withColumn("at", F.explode(every("parts")))
     asked = asked.select("family", "id", "text", cell(own("blocks", 6), F.col("at")))
     cells = members.unionByName(asked).distinct().repartition("family", "part").sortWithinPartitions("family", "part")
-    return links.unionByName(stored(cells.mapInPandas(confirm, "a bigint, b bigint"), "confirmed"))
+    return components(links.unionByName(cells.mapInPandas(confirm, "a bigint, b bigint")))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, least: int = SIMILAR) -> DataFrame:
@@ -277,7 +278,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, least: int = SIMILAR) -> Dat
     named = sets.where("set_key is not null")
     firsts = stored(named.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"), F.first("marks").alias("marks")), "distinct-sets")
     families = components(candidate_links(firsts))
-    linked = components(confirmed_links(docs, families, size, least))
+    linked = confirmed_groups(docs, families, size, least)
     classes = firsts.select("set_key", "id").join(linked.withColumnRenamed("node", "id"), "id", "left")
     classes = classes.select("set_key", F.coalesce("component", "id").alias("component"))
     return sets.join(classes, "set_key", "left").select(
