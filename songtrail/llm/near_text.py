@@ -28,7 +28,8 @@ SIMILAR = 80  # per cent of the union that two sets must share
 TOKENS = 64  # minwise tokens per set
 TREES = 3
 BRANCHES = 3  # tokens followed at the root; two further down
-NODE = 512  # sets that a task compares exhaustively
+NODE = 2048  # sets whose tokens are compared exhaustively; larger nodes branch on
+PART = 512  # texts of a family whose full sets are compared at once
 BROADCAST = 2_000_000  # family members, at 24 bytes each, that are broadcast; more are shuffled
 PIVOTS = 16  # members, about, that a large node is compared with
 # Agreeing tokens of 64: a pair may be similar; a member is as good as its
@@ -241,9 +242,9 @@ def confirmed_groups(docs: DataFrame, families: DataFrame, size: int, least: int
     texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(rows, "id"), "families")
     pivot = F.pmod(F.xxhash64("id", F.lit(9)), F.col("n")) < PIVOTS
     confirm = _confirm(size, least)
-    links = stored(_deal(texts, "family", NODE, pivot).mapInPandas(confirm, "a bigint, b bigint"), "confirmed")
+    links = stored(_deal(texts, "family", PART, pivot).mapInPandas(confirm, "a bigint, b bigint"), "confirmed")
     groups = components(links)
-    large = texts.where(F.col("n") > NODE).drop("text")
+    large = texts.where(F.col("n") > PART).drop("text")
     if large.isEmpty():
         return groups
     pieces = large.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("piece", F.coalesce("component", "id"))
@@ -253,8 +254,8 @@ def confirmed_groups(docs: DataFrame, families: DataFrame, size: int, least: int
     if rest.isEmpty():
         return groups
     # deal the pieces in blocks, each against every part of its family
-    blocks = rest.groupBy("family").agg(F.ceil(F.count("*") / NODE).cast("int").alias("blocks"))
-    whole = texts.join(blocks, "family").withColumn("parts", F.ceil(F.col("n") / NODE).cast("int"))
+    blocks = rest.groupBy("family").agg(F.ceil(F.count("*") / PART).cast("int").alias("blocks"))
+    whole = texts.join(blocks, "family").withColumn("parts", F.ceil(F.col("n") / PART).cast("int"))
     own = lambda count, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.col(count)).cast("int")
     every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
     cell = lambda block, part: (block * F.col("parts") + part).alias("part")

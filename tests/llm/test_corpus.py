@@ -41,6 +41,7 @@ def brute_groups(texts, size):
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, node):
     """With nodes of eight, the families are dealt over several tasks and joined again."""
     monkeypatch.setattr(near_text, "NODE", node)
+    monkeypatch.setattr(near_text, "PART", node)
     monkeypatch.setattr(near_text, "PIVOTS", 2)
     rng = np.random.default_rng(1)
     texts = [None, "", " \t\n", "One", "one", "one two", "x" * 50_000]
