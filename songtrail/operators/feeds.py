@@ -38,7 +38,8 @@ def top_posts(listings: DataFrame, feeds: DataFrame) -> DataFrame:
     n = top_count(feeds)
     w = Window.partitionBy("dt", "sub").orderBy("rank", "id")
     return (
-        select_feeds(listings.dropDuplicates(), feeds)
+        select_feeds(listings, feeds)
+        .dropDuplicates()
         .withColumn("position", F.row_number().over(w))
         .where(F.col("position") <= F.lit(n))
         .where(F.col("position") <= F.col("post_count"))

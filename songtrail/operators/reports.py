@@ -213,12 +213,11 @@ def community_overlap(history: DataFrame) -> DataFrame:
     sizes = sets.groupBy("subreddit").agg(F.count("*").alias("n"))
     per_track = sets.groupBy("track_id").agg(F.array_sort(F.collect_set("subreddit")).alias("subs"))
     signatures = per_track.where(F.size("subs") > 1).groupBy("subs").agg(F.count("*").alias("tracks"))
-    pairs = F.flatten(
-        F.transform("subs", lambda a: F.transform(F.filter("subs", lambda b: b > a), lambda b: F.struct(a.alias("sub_a"), b.alias("sub_b"))))
-    )
+    # one community at a time, so no row ever holds all pairs of a long set
     shared = (
-        signatures.select(F.explode(pairs).alias("p"), "tracks")
-        .groupBy(F.col("p.sub_a").alias("sub_a"), F.col("p.sub_b").alias("sub_b"))
+        signatures.select("subs", "tracks", F.explode("subs").alias("sub_a"))
+        .select("sub_a", "tracks", F.explode(F.filter("subs", lambda b: b > F.col("sub_a"))).alias("sub_b"))
+        .groupBy("sub_a", "sub_b")
         .agg(F.sum("tracks").alias("shared"))
     )
     na = sizes.select(F.col("subreddit").alias("sub_a"), F.col("n").alias("na"))
