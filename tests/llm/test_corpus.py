@@ -136,6 +136,24 @@ def test_secrets(spark):
     assert got == ["", "", f"assign:8:24,entropy:{at}:{at + 28}".replace("8:24", f"{texts[2].index('Token')}:{texts[2].index('123') + 3}"), "access:0:20,hex:31:63", "", ""]
 
 
+@pytest.mark.parametrize(
+    "symbols",
+    ["ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz0123456789", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"],
+)
+@pytest.mark.parametrize("before", ["", "sig="])
+def test_random_keys_of_every_class_are_found(spark, symbols, before):
+    """The keys are drawn at random for the test."""
+    rng = np.random.default_rng(11)
+    keys = [before + "".join(rng.choice(list(symbols), 24)) for _ in range(500)]
+    found = secret_scan.scan(documents(spark, [f"see {k} there" for k in keys])).where(F.size("spans") > 0).count()
+    assert found >= 0.96 * len(keys)
+
+
+def test_long_names_are_no_secrets(spark):
+    names = ["top-10-songs-of-the-year-2024-and-more", "wordsthatgoonandonwithoutend", "x1" * 20, "track" * 6 + "7"]
+    assert secret_scan.scan(documents(spark, names)).where(F.size("spans") > 0).isEmpty()
+
+
 def test_entropy_is_that_of_the_best_window(spark):
     def entropy(window):
         shares = pd.Series(list(window)).value_counts(normalize=True)
