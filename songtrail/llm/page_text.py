@@ -30,10 +30,14 @@ SAMPLE_PAGES = 300
 PATH, NEAR, WORDS = 192, 96, 32  # widths of the hashed vectors
 WIDTH = PATH + NEAR + WORDS + 3
 
-# Elements whose content is never text of the page.
-SILENT = "script style template noscript svg math iframe object select textarea title".split()
+# Elements whose content is never text of the page: those of plain characters, which run to the page's end
+# if nothing closes them, and those that hold elements, of which only the tag is left out then.
+PLAIN = "script style textarea title".split()
+SILENT = "template noscript svg math iframe object select".split()
+CLOSING = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in SILENT}
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(?P<silent>" + "|".join(SILENT) + r")\b[^>]*>.*?(?:</(?P=silent)\s*>|$)"
+    r"<!--.*?(?:-->|$)|<(?P<plain>" + "|".join(PLAIN) + r")(?=[\s/>])[^>]*>.*?(?:</(?P=plain)\s*>|$)"
+    r"|<(?P<silent>" + "|".join(SILENT) + r")(?=[\s/>])(?P<inside>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
     r"|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -62,11 +66,22 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, int]]:
         linked = 0
 
     page, at = page or "", 0
-    for token in TOKEN.finditer(page):
+    unclosed: set[str] = set()
+    while token := TOKEN.search(page, at):
         piece = page[at : token.start()]
         at = token.end()
         text.append(piece)
         linked += len(piece) * (links > 0)
+        if token["silent"]:
+            tag = token["silent"].lower()
+            empty = tag in ("svg", "math") and token["inside"].endswith("/")
+            if not empty and tag not in unclosed:
+                closing = CLOSING[tag].search(page, at)
+                if closing:
+                    at = closing.end()
+                else:
+                    unclosed.add(tag)
+            continue
         if token["tag"] is None:
             continue
         tag = token["tag"].lower()

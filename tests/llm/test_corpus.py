@@ -188,6 +188,33 @@ def test_leaks_need_question_and_answer(spark):
     assert [sorted(r["items"]) for r in got] == [[], [], [3], [], [5, 6], []]
 
 
+@pytest.mark.parametrize(
+    "element",
+    [
+        "<svg-icon></svg-icon>",
+        "<select-box>",
+        "<template-card/>",
+        "<svg/>",
+        '<svg class="a > b" />',
+        "<SVG viewBox='0 0 1 1'/>",
+        "<svg>",
+        "<select name=a>",
+        "<svg><title>no</title><path d='M0'/></svg>",
+        "<template><p>no</p></template>",
+        "<script>'<p>no</p>'</script>",
+        "<title>no</title>",
+    ],
+)
+def test_text_after_silent_elements_stays(element):
+    later = "" if element == "<svg>" else "<svg><text>no</text></svg>"
+    got = page_text.blocks(f"<p>One</p>{element}<p>Two</p>{later}<p>Three</p>")
+    assert [text for _, text, _ in got] == ["One", "Two", "Three"]
+
+
+def test_unclosed_scripts_run_to_the_end():
+    assert [text for _, text, _ in page_text.blocks("<p>One</p><script>var a = '<p>no</p>'")] == ["One"]
+
+
 def test_main_text_of_an_unseen_layout(small):
     pages = duckdb.sql(f"select html from '{small}/pages.parquet' limit 150").df().html
     model = page_text.train([[t for _, t, _ in page_text.blocks(h) if len(t) > 20] for h in pages])
