@@ -25,9 +25,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    extra = stored(near_text.near_duplicates(docs).where("not kept").select("doc_id"), "copies")
-    return docs.join(extra, "doc_id", "left_anti")
+    """The document with the smallest id, null last, of each group that shares four fifths of its five-word shingles.
+
+    Rows get a number of their own, since ids may be missing, repeated or shared
+    by different texts.  Texts without words are in no group and stay.
+    """
+    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    groups = near_text.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    firsts = stored(members.groupBy("component_id").agg(F.min_by("row", order).alias("row")).select("row"), "firsts")
+    return rows.join(firsts, "row", "left_semi").select("doc.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

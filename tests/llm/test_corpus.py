@@ -256,6 +256,14 @@ def test_scores_of_odd_texts(spark):
     assert [r.lang for r in found[:6]] == ["en", "en", "und", "und", "und", "en"]
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    rng = np.random.default_rng(7)
+    a, b, c, d = (sentence(rng, 50) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (3, c), (4, d), (4, c), (None, None), (5, "")]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, a), (None, b), (3, c), (4, d), (None, None), (5, "")], key=str)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     columns = docs.columns
