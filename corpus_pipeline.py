@@ -52,8 +52,10 @@ def blot_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with the number of times the mix repeats them, and what that was worked out from."""
-    return mixing.mix(docs).select(*docs.columns, "mix.size", "mix.source_size", "mix.target", "mix.repeats")
+    """Each document as often as the mix takes it, its copies numbered from 1, and what that was worked out from."""
+    taken = mixing.mix(docs).where("mix.repeats > 0")
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), "mix.repeats")).alias("copy")
+    return taken.select(*docs.columns, "mix.size", "mix.source_size", "mix.target", copies)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -113,6 +113,15 @@ def test_mix_meets_its_targets(spark):
     assert rows.sort_values(list(rows)).reset_index(drop=True).equals(again.sort_values(list(again)).reset_index(drop=True))
 
 
+def test_mixed_table_holds_each_document_as_often_as_planned(spark):
+    rng = np.random.default_rng(4)
+    docs = documents(spark, [sentence(rng, 20) for _ in range(200)], list("aaaaabcccc" * 20)).drop("mix")
+    plan = {r.doc_id: r.repeats for r in mixing.mix(docs).select("doc_id", "mix.repeats").collect()}
+    got = sorted((r.doc_id, r.copy) for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert got == [(k, n + 1) for k in sorted(plan) for n in range(plan[k])]
+    assert {0, 2} <= set(plan.values())
+
+
 def test_mix_of_nothing(spark):
     assert mixing.mix(documents(spark, [])).count() == 0
     assert mixing.mix(documents(spark, [None, ""])).select("mix.target").distinct().collect()[0][0] == 0.0
