@@ -20,8 +20,8 @@ def held_out(doc_id: Column | str) -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % 3 == 1
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """(doc_id, text, label): about ``limit`` labelled rows outside the held-out third.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, each: bool = False) -> DataFrame:
+    """(doc_id, text, label): about ``limit`` labelled rows outside the held-out third, or that many of each label.
 
     Rows are chosen by a hash of their id, so every run picks the same ones.
     Null labels and null ids are left out and repeated labels count once.  The
@@ -33,11 +33,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
         .groupBy("doc_id")
         .agg(F.max(label).alias("label"))
     )
-    share = min(1.0, limit / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < int(share * (1 << 20)))
+    place = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20))
+    if each:
+        sizes = known.groupBy("label").agg(F.count("*").alias("n"))
+        chosen = known.join(sizes, "label").where(place * F.col("n") < F.lit(limit << 20)).drop("n")
+    else:
+        chosen = known.where(place < int(min(1.0, limit / max(1, known.count())) * (1 << 20)))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as keep it apart from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def slices(texts: pd.Series, most: int = 16 << 20) -> Iterator[pd.Series]:
     """Cut a batch of texts into runs of about ``most`` characters, whole texts each."""
     if len(texts):

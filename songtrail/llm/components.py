@@ -2,7 +2,9 @@
 
 Each round links every vertex straight to the smallest vertex it can see, so
 the rounds grow with the logarithm of a component's length, not its size.
-Links stay in Spark; a hub with very many links is split by skew joins.
+Links stay in Spark.  What a vertex is linked to is stored before it is joined
+with the links, so that the join is a broadcast where that is small and can
+split the links of a hub where it is not.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ def components(links: DataFrame) -> DataFrame:
     links = stored(links, "links")
     while not _settled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         lower = large.groupBy("a").agg(F.min("b").alias("least"))
         moved = large.join(lower, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -20,13 +20,18 @@ from songtrail.llm.common import held_out, labelled_sample, slices
 from songtrail.sources.tables import read_table
 
 UNKNOWN = "und"
-SAMPLE_ROWS = 4_000
+SAMPLE_ROWS = 1_000  # of each language
 SAMPLE_CHARS = 400
 WINDOW = 64
 TRAIN_WINDOW = 32
 LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether the text holds a letter; signs such as ½ or ² match the pattern but are none."""
+    return any(found.group().isalpha() for found in LETTER.finditer(text or ""))
+
+
 def _softsign(x: np.ndarray) -> np.ndarray:
     """x / (1 + |x|) in place: bends like tanh and costs a seventh of it; its slope is (1 - |result|) ** 2."""
     x /= np.abs(x) + np.float32(1)
@@ -124,7 +129,7 @@ class LanguageModel:
         total = np.zeros((len(raw), len(self.languages)))
         np.add.at(total, np.repeat(np.arange(len(raw)), windows), sums)
         share = total / np.maximum(sizes, 1)[:, None]
-        known = np.array([bool(t) and LETTER.search(t) is not None for t in texts], dtype=bool)
+        known = np.array([has_letter(t) for t in texts], dtype=bool)
         names = np.array([*self.languages, UNKNOWN], dtype=object)
         best = np.where(known, share.argmax(axis=1), len(self.languages))
         score = np.where(known, share.max(axis=1), 0.0).clip(0, 1)
@@ -182,8 +187,8 @@ def train(texts: list[str], langs: list[str], hidden: int = 8, steps: int = 300,
 
 
 def fit(docs: DataFrame, limit: int = SAMPLE_ROWS) -> LanguageModel:
-    """Learn from one random piece each of about ``limit`` texts outside the held-out third."""
-    sample = labelled_sample(docs, docs.where(F.col("text").isNotNull()), "lang", limit)
+    """Learn from one random piece each of about ``limit`` texts of every language outside the held-out third."""
+    sample = labelled_sample(docs, docs.where(F.col("text").isNotNull()), "lang", limit, each=True)
     start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(3)), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS))
     rows = sample.select("doc_id", F.col("label").alias("lang"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
     rows = rows.where("text is not null").toPandas().sort_values("doc_id")

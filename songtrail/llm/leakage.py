@@ -62,7 +62,7 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class Index:
     """Postings by word, then item, with the bounds of each word's blocks."""
 
-    items: np.ndarray
+    items: list
     parts: list[list[set]]
     term: dict[str, int]
     block_start: np.ndarray  # by word: its first entry in the block arrays
@@ -110,8 +110,8 @@ class Index:
             if p not in seen:
                 seen[p] = shingles(sequence[p * step : p * step + width])
             if all(len(part & seen[p]) >= OVERLAP * len(part) for part in self.parts[i]):
-                found.append(int(self.items[i]))
-        return sorted(set(found))
+                found.append(self.items[i])
+        return sorted(set(found), key=lambda i: (i is None, i or 0))
 
 
 def build(items: pd.DataFrame) -> Index:
@@ -137,7 +137,7 @@ def build(items: pd.DataFrame) -> Index:
     key = t * (len(texts) // BLOCK + 1) + item // BLOCK
     first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if rows else np.zeros(0, dtype=np.int64)
     return Index(
-        items=np.array([i for i, _ in texts], dtype=np.int64),
+        items=[i for i, _ in texts],
         parts=[[shingles(h) for h in halves(x)] for _, x in texts],
         term=term,
         block_start=np.searchsorted(t[first], np.arange(len(term) + 1)),
@@ -151,14 +151,15 @@ def build(items: pd.DataFrame) -> Index:
 
 
 def indexes(benchmark: DataFrame) -> list[Index]:
-    """One index for each ``ITEMS`` items, about; rows that repeat an id are all kept."""
+    """One index for each ``ITEMS`` items, about; rows that repeat an id or have none are all kept."""
     parts = max(1, -(-benchmark.count() // ITEMS))
-    rows = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
-    return [build(rows.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == k).toPandas().sort_values("item_id")) for k in range(parts)]
+    rows = benchmark.select("item_id", "text").where("text is not null").orderBy("item_id", "text")
+    part = F.pmod(F.xxhash64("text"), F.lit(parts))
+    return [build(pd.DataFrame(rows.where(part == k).collect(), columns=["item_id", "text"], dtype=object)) for k in range(parts)]
 
 
 def leaked_items(text: Column, index: Index) -> Column:
-    """Ids of the index's items that the whole text holds; empty for null."""
+    """Ids of the index's items that the whole text holds, null for one without an id; empty for a null text."""
 
     @F.pandas_udf("array<bigint>")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from songtrail.llm.common import WORD, stored
+from songtrail.llm.common import WORD, free_name, stored
 from songtrail.sources.tables import read_table
 
 SHARE = 1.5
@@ -117,20 +117,21 @@ def plan_mix(docs: DataFrame, share: float = SHARE, epochs: float = EPOCHS) -> D
 
 
 def mix(docs: DataFrame, share: float = SHARE, epochs: float = EPOCHS) -> DataFrame:
-    """Every document with struct ``mix``: size, source_size, target, repeats.
+    """Every document with, as its last column, struct ``mix``: size, source_size, target, repeats.
 
-    Needs doc_id, source and text; a column called ``mix`` is replaced.  Null
-    sources form one source of their own, texts without words have size 0, and
+    Needs doc_id, source and text.  Where the documents have a column of that
+    name, the struct is called ``mix_``, and so on.  Null sources form one source of their own, texts without words have size 0, and
     rows that share an id get the same number of repetitions.
     """
     plan = plan_mix(docs, share, epochs)
-    chosen = F.struct(*(F.col(c).alias(f"_{c}") for c in ("source", "size", "target", "order", "cut"))).alias("_mix_plan")
-    joined = docs.join(plan.select(chosen), docs["source"].eqNullSafe(F.col("_mix_plan._source")))
-    got = lambda name: F.col(f"_mix_plan._{name}")
+    name = free_name(docs, "mix")
+    chosen = F.struct(*(F.col(c).alias(f"_{c}") for c in ("source", "size", "target", "order", "cut"))).alias(name)
+    joined = docs.join(plan.select(chosen), docs["source"].eqNullSafe(F.col(f"{name}._source")))
+    got = lambda field: F.col(f"{name}._{field}")
     whole = F.floor(got("target") / F.greatest(got("size"), F.lit(1)))
     repeats = whole + (_place(got("order")) <= got("cut")).cast("bigint")
     found = F.struct(words().alias("size"), got("size").alias("source_size"), got("target").alias("target"), repeats.alias("repeats"))
-    return joined.withColumn("mix", found).drop("_mix_plan")
+    return joined.withColumn(name, found)
 
 
 def mix_documents(spark, root: str) -> DataFrame:

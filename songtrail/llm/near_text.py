@@ -28,6 +28,7 @@ SIMILAR = 80  # per cent of the union that two sets must share
 TOKENS = 64  # minwise tokens per set
 TREES = 3
 BRANCHES = 3  # tokens followed at the root; two further down
+ROOTS = TREES * BRANCHES
 NODE = 2048  # sets whose tokens are compared exhaustively; larger nodes branch on
 PART = 512  # texts of a family whose full sets are compared at once
 BROADCAST = 2_000_000  # family members, at 24 bytes each, that are broadcast; more are shuffled
@@ -72,9 +73,10 @@ def tokens(members: np.ndarray) -> np.ndarray:
 
 
 def text_sets(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, tokens, marks); equal sets have equal keys, empty ones a null key.
+    """(doc_id, n_shingles, set_key, roots, marks); equal sets have equal keys, empty ones a null key.
 
-    Marks are the tokens' lower halves: enough to compare two sets at half the size.
+    Roots are the whole tokens that the trees start from.  Marks are the lower
+    halves of all tokens: enough to compare two sets and to branch further.
     """
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,14 +86,14 @@ def text_sets(docs: DataFrame, size: int) -> DataFrame:
                 found = shingles(text, size)
                 if len(found):
                     least = tokens(found)
-                    rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), least.tobytes(), least.astype(np.uint16).tobytes()))
+                    rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), least[:ROOTS].tobytes(), least.astype(np.uint16).tobytes()))
                 else:
                     rows.append((0, None, None, None))
-            measured = pd.DataFrame(rows, columns=["n_shingles", "set_key", "tokens", "marks"])
+            measured = pd.DataFrame(rows, columns=["n_shingles", "set_key", "roots", "marks"])
             measured.insert(0, "doc_id", batch.doc_id.to_numpy())
             yield measured
 
-    schema = "doc_id bigint, n_shingles bigint, set_key binary, tokens binary, marks binary"
+    schema = "doc_id bigint, n_shingles bigint, set_key binary, roots binary, marks binary"
     return docs.select("doc_id", "text").mapInPandas(measure, schema)
 
 
@@ -161,23 +163,24 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["path", "a", "b"]).astype({"path": "Int64", "a": "Int64", "b": "Int64"})
 
 
-def _token(number) -> F.Column:
-    return F.substring("tokens", number * 4 + 1, F.lit(4))
-
-
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between sets that met in a tree and may be similar, as stars.
 
-    ``sets`` has id, tokens and marks.  Loops until no large node is open; a round
+    ``sets`` has id, roots and marks.  Loops until no large node is open; a round
     always closes at least the pivots, and dissimilar sets part quickly.  No set
-    comes twice to a node: paths hash all that led there.
+    comes twice to a node: paths hash all that led there.  The first round has
+    every set, so its joins are merges at every size; later ones have few.
     """
-    roots = F.array(*(F.xxhash64(F.lit(k), _token(F.lit(k))) for k in range(TREES * BRANCHES)))
+    marks = sets.select("id", "marks")
+    roots = F.array(*(F.xxhash64(F.lit(k), F.substring("roots", 4 * k + 1, 4)) for k in range(ROOTS)))
     open_rows = sets.select("id", F.explode(roots).alias("path"))
     found = None
     while True:
         sizes = open_rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
-        nodes = open_rows.join(sizes, "path").join(sets.select("id", "marks"), "id")
+        if found is None:
+            nodes = open_rows.join(sizes.hint("merge"), "path").join(marks.hint("merge"), "id")
+        else:
+            nodes = open_rows.join(sizes, "path")
         pivot = F.pmod(F.xxhash64("id", "path"), F.col("n")) < PIVOTS
         met = stored(_deal(nodes, "path", NODE, pivot).mapInPandas(_meet, "path bigint, a bigint, b bigint"), "met")
         links = met.where("b is not null").select("a", "b")
@@ -186,25 +189,26 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         if left.isEmpty():
             return found
         chosen = F.array(*(F.pmod(F.xxhash64("path", F.lit(k)), F.lit(TOKENS)).cast("int") for k in range(2)))
-        deeper = left.join(sets.select("id", "tokens"), "id").withColumn("at", F.explode(F.array_distinct(chosen)))
-        open_rows = deeper.select("id", F.xxhash64("path", "at", _token(F.col("at"))).alias("path"))
+        deeper = left.join(marks, "id").withColumn("at", F.explode(F.array_distinct(chosen)))
+        branch = F.xxhash64("path", "at", F.substring("marks", 2 * F.col("at") + 1, F.lit(2)))
+        open_rows = stored(deeper.select("id", "marks", branch.alias("path")), "open")
 
 
-def _confirm(size: int, least: int):
+def _confirm(size: int):
     """Links between the full shingle sets of each part of a family, as stars."""
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in runs(batches, "family", "part"):
             ids = group.id.to_numpy()
             sets = [shingles(t, size) for t in group.text]
-            links = _star(_linked(sets, least), ids)
+            links = _star(_linked(sets), ids)
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return confirm
 
 
-def _linked(sets: list[np.ndarray], least: int) -> np.ndarray:
-    """Which pairs of sets share ``least`` per cent of their union."""
+def _linked(sets: list[np.ndarray]) -> np.ndarray:
+    """Which pairs of sets share ``SIMILAR`` per cent of their union."""
     sizes = np.array([len(x) for x in sets], dtype=np.int64)
     shared = np.zeros((len(sets), len(sets)), dtype=np.int64)
     values, place, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -223,12 +227,12 @@ def _linked(sets: list[np.ndarray], least: int) -> np.ndarray:
     else:
         for i in range(len(sets)):
             for j in range(i):
-                if 100 * min(sizes[i], sizes[j]) >= least * max(sizes[i], sizes[j]):
+                if 100 * min(sizes[i], sizes[j]) >= SIMILAR * max(sizes[i], sizes[j]):
                     shared[i, j] = shared[j, i] = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-    return (100 * shared >= least * (sizes[:, None] + sizes[None, :] - shared)) & (shared > 0)
+    return (100 * shared >= SIMILAR * (sizes[:, None] + sizes[None, :] - shared)) & (shared > 0)
 
 
-def confirmed_groups(docs: DataFrame, families: DataFrame, size: int, least: int) -> DataFrame:
+def confirmed_groups(docs: DataFrame, families: DataFrame, size: int) -> DataFrame:
     """(node, component) of the texts in each family that true links join.
 
     A family beyond one task's size is compared part by part, each with some
@@ -241,7 +245,7 @@ def confirmed_groups(docs: DataFrame, families: DataFrame, size: int, least: int
     rows = broadcast_if_small(stored(rows, "members"), BROADCAST)
     texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(rows, "id"), "families")
     pivot = F.pmod(F.xxhash64("id", F.lit(9)), F.col("n")) < PIVOTS
-    confirm = _confirm(size, least)
+    confirm = _confirm(size)
     links = stored(_deal(texts, "family", PART, pivot).mapInPandas(confirm, "a bigint, b bigint"), "confirmed")
     groups = components(links)
     large = texts.where(F.col("n") > PART).drop("text")
@@ -253,7 +257,7 @@ def confirmed_groups(docs: DataFrame, families: DataFrame, size: int, least: int
     rest = stored(pieces.join(main, "family").where("piece != main").select("id", "family"), "rest")
     if rest.isEmpty():
         return groups
-    # deal the pieces in blocks, each against every part of its family
+    # deal the pieces in blocks, each against every part of its family; a text that meets itself there does no harm
     blocks = rest.groupBy("family").agg(F.ceil(F.count("*") / PART).cast("int").alias("blocks"))
     whole = texts.join(blocks, "family").withColumn("parts", F.ceil(F.col("n") / PART).cast("int"))
     own = lambda count, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.col(count)).cast("int")
@@ -262,24 +266,24 @@ def confirmed_groups(docs: DataFrame, families: DataFrame, size: int, least: int
     members = whole.withColumn("block", F.explode(every("blocks"))).select("family", "id", "text", cell(F.col("block"), own("parts", 5)))
     asked = whole.join(rest, ["family", "id"], "left_semi").withColumn("at", F.explode(every("parts")))
     asked = asked.select("family", "id", "text", cell(own("blocks", 6), F.col("at")))
-    cells = members.unionByName(asked).distinct().repartition("family", "part").sortWithinPartitions("family", "part")
+    cells = members.unionByName(asked).repartition("family", "part").sortWithinPartitions("family", "part")
     return components(links.unionByName(cells.mapInPandas(confirm, "a bigint, b bigint")))
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, least: int = SIMILAR) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     """Group of each text: doc_id, n_shingles, component_id, kept.
 
     Two texts are linked when their sets of ``size``-word shingles share
-    ``least`` per cent of their union; component_id is the smallest doc_id
+    ``SIMILAR`` per cent of their union; component_id is the smallest doc_id
     reachable over links and kept marks that document.  Texts without words
     are linked with nothing, and rows that repeat an id come back as often.
     Other columns are ignored.
     """
     sets = stored(text_sets(docs, size), "text-sets")
     named = sets.where("set_key is not null")
-    firsts = stored(named.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"), F.first("marks").alias("marks")), "distinct-sets")
+    firsts = stored(named.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("roots").alias("roots"), F.first("marks").alias("marks")), "distinct-sets")
     families = components(candidate_links(firsts))
-    linked = confirmed_groups(docs, families, size, least)
+    linked = confirmed_groups(docs, families, size)
     classes = firsts.select("set_key", "id").join(linked.withColumnRenamed("node", "id"), "id", "left")
     classes = classes.select("set_key", F.coalesce("component", "id").alias("component"))
     return sets.join(classes, "set_key", "left").select(

@@ -25,7 +25,7 @@ WINDOW = 24
 ONE_CASE = r"[a-z0-9]{24,}|[A-Z0-9]{24,}"
 # Bits per character from which a window counts as random, by character class.
 HEX_BITS, ONE_CASE_BITS, KEY_BITS = 3.0, 3.5, 3.9
-# UUIDs, and words and runs that mark an example value.
+# UUIDs, and words and runs that mark an example value, in the part between two slashes.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|placeholder|dummy|your[_-]|xxxx|0000|abcdefgh|12345678"
 )
@@ -77,18 +77,21 @@ def top_entropy(value: Column) -> Column:
 
 def _reaches(value: Column, bits: float) -> Column:
     """Whether a mix of letters and digits has a window of so many bits, or of those of hex digits if it has no others."""
-    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+    mixed = (F.length(value) >= WINDOW) & value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     return F.when(mixed, top_entropy(value) >= F.when(value.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(bits)).otherwise(False)
 
 
 def is_random(value: Column) -> Column:
-    """Strings not on the allow-list that are random for their class, as a whole or in a run of one letter case.
+    """Strings that are random for their class, as a whole or in a run of one letter case.
 
-    The runs are looked at by themselves, as a name or prefix may stand before
-    the key: few symbols give fewer bits, however random their order.
+    Parts of a path that are on the allow-list are left out first, since a key
+    may follow them.  The runs are looked at by themselves, as a name or prefix
+    may stand before the key: few symbols give fewer bits, however random their
+    order.
     """
+    value = F.array_join(F.filter(F.split(value, "/"), lambda part: ~part.rlike(ALLOWED)), "/")
     runs = F.regexp_extract_all(value, F.lit(ONE_CASE), F.lit(0))
-    return ~value.rlike(ALLOWED) & (_reaches(value, KEY_BITS) | F.exists(runs, lambda run: _reaches(run, ONE_CASE_BITS)))
+    return _reaches(value, KEY_BITS) | F.exists(runs, lambda run: _reaches(run, ONE_CASE_BITS))
 
 
 def base_spans(text: Column) -> Column:

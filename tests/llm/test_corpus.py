@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from songtrail.llm import chat, components, language, leakage, mixing, near_text, near_vectors, page_text, quality, secret_scan, toxicity
+from songtrail.llm import chat, common, components, language, leakage, mixing, near_text, near_vectors, page_text, quality, secret_scan, toxicity
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score double, mix string"
 
@@ -20,6 +20,11 @@ def documents(spark, texts, sources=None):
     return spark.createDataFrame(rows, DOCS)
 
 
+def mixed(docs):
+    """The mix without the documents' own column of that name."""
+    return mixing.mix(docs.drop("mix"))
+
+
 def sentence(rng, size):
     return " ".join(f"w{n}" for n in rng.integers(0, 5000, size))
 
@@ -94,7 +99,7 @@ def test_mix_meets_its_targets(spark):
     rng = np.random.default_rng(3)
     names = [["a", "b", None, "é"][k] for k in rng.choice(4, 400, p=[0.1, 0.4, 0.2, 0.3])]
     docs = documents(spark, [sentence(rng, int(n)) for n in rng.integers(0, 60, 400)], names)
-    rows = mixing.mix(docs).select("source", "mix.*").toPandas()
+    rows = mixed(docs).select("source", "mix.*").toPandas()
     sizes = rows.fillna({"source": "~none"}).groupby("source").agg(size=("size", "sum"), target=("target", "first"))
     weights = dict(zip(sorted(sizes.index.drop("~none"), key=str.encode) + ["~none"], [5, 2, 1, 5], strict=True))
     free, total, target = set(weights), 1.5 * sizes["size"].sum(), {}
@@ -109,22 +114,26 @@ def test_mix_meets_its_targets(spark):
     assert {s: pytest.approx(t) for s, t in target.items()} == sizes.target.to_dict()
     taken = (rows["size"] * rows.repeats).groupby(rows.source.fillna("~none")).sum()
     assert (abs(taken - sizes.target) <= 60).all() and rows.repeats.max() <= 2
-    again = mixing.mix(docs).select("source", "mix.*").toPandas()
+    again = mixed(docs).select("source", "mix.*").toPandas()
     assert rows.sort_values(list(rows)).reset_index(drop=True).equals(again.sort_values(list(again)).reset_index(drop=True))
 
 
 def test_mixed_table_holds_each_document_as_often_as_planned(spark):
     rng = np.random.default_rng(4)
-    docs = documents(spark, [sentence(rng, 20) for _ in range(200)], list("aaaaabcccc" * 20)).drop("mix")
-    plan = {r.doc_id: r.repeats for r in mixing.mix(docs).select("doc_id", "mix.repeats").collect()}
-    got = sorted((r.doc_id, r.copy) for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    docs = documents(spark, [sentence(rng, 20) for _ in range(200)], list("aaaaabcccc" * 20))
+    docs = docs.withColumns({"size": F.lit("own"), "target": F.lit(1), "copy": F.lit(None), "source_size": F.lit(2)})
+    plan = {r.doc_id: r.repeats for r in mixed(docs).select("doc_id", "mix.repeats").collect()}
+    table = corpus_pipeline.mix_sources(spark, docs, "")
+    assert table.columns == [*docs.columns, "mix_"]
+    assert table.where("mix = 'mine' and size = 'own'").count() == table.count()
+    got = sorted((r.doc_id, r.mix_.copy) for r in table.collect())
     assert got == [(k, n + 1) for k in sorted(plan) for n in range(plan[k])]
     assert {0, 2} <= set(plan.values())
 
 
 def test_mix_of_nothing(spark):
     assert mixing.mix(documents(spark, [])).count() == 0
-    assert mixing.mix(documents(spark, [None, ""])).select("mix.target").distinct().collect()[0][0] == 0.0
+    assert mixed(documents(spark, [None, ""])).select("mix.target").distinct().collect()[0][0] == 0.0
 
 
 # Credentials made up for the test.
@@ -158,6 +167,12 @@ def test_random_keys_of_every_class_are_found(spark, symbols, before):
     assert found >= 0.96 * len(keys)
 
 
+@pytest.mark.parametrize("path", ["docs/example/", "/your-app/", "/srv/dummy/"])
+def test_keys_behind_example_paths_are_found(spark, path):
+    found = secret_scan.scan(documents(spark, [f"see {path}{RANDOM_KEY} there", f"see {path}settings-for-the-app-2024"]))
+    assert [r.n for r in found.orderBy("doc_id").select(F.size("spans").alias("n")).collect()] == [1, 0]
+
+
 def test_long_names_are_no_secrets(spark):
     names = ["top-10-songs-of-the-year-2024-and-more", "wordsthatgoonandonwithoutend", "x1" * 20, "track" * 6 + "7"]
     assert secret_scan.scan(documents(spark, names)).where(F.size("spans") > 0).isEmpty()
@@ -195,6 +210,9 @@ def test_leaks_need_question_and_answer(spark):
     texts = [None, "", long + " " + items[3].upper() + " " + long, items[4].split(".")[0] + " " + long, items[5] + items[6], long]
     got = documents(spark, texts).select("doc_id", leakage.leaks(F.col("text"), benchmark).alias("items")).orderBy("doc_id").collect()
     assert [sorted(r["items"]) for r in got] == [[], [], [3], [], [5, 6], []]
+    nameless = benchmark.select(F.nullif("item_id", F.lit(3)).alias("item_id"), "text")
+    got = documents(spark, texts).select("doc_id", leakage.leaks(F.col("text"), nameless).alias("items")).orderBy("doc_id").collect()
+    assert [r["items"] for r in got] == [[], [], [None], [], [5, 6], []]
 
 
 @pytest.mark.parametrize(
@@ -253,6 +271,18 @@ def test_models_on_held_out_rows(spark, medium):
     assert (lang.lang_pred == lang.lang).mean() > 0.97
 
 
+@pytest.mark.parametrize("text, letter", [("½ ²", False), ("12 _", False), ("² a", True), ("ж", True), (None, False)])
+def test_signs_are_no_letters(text, letter):
+    assert language.has_letter(text) == letter
+
+
+def test_rare_languages_are_sampled(spark):
+    docs = documents(spark, ["word"] * 600).withColumn("lang", F.when(F.col("doc_id") < 20, "xx").otherwise("en"))
+    got = common.labelled_sample(docs, docs, "lang", 50, each=True).groupBy("label").count().collect()
+    counts = {r["label"]: r["count"] for r in got}
+    assert counts["xx"] >= 8 and 25 <= counts["en"] <= 80
+
+
 def test_scores_of_odd_texts(spark):
     texts = ["you are an awful fool", "a kind word", None, "", "12 34", "word " * 30_000] * 8
     docs = documents(spark, texts)
