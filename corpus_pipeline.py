@@ -27,9 +27,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id, null last, of each group that shares four fifths of its five-word shingles.
 
-    Rows get a number of their own, since ids may be missing, repeated or shared
-    by different texts.  Texts without words are in no group and stay.
+    Texts without words are in no group and stay.  Where ids are missing,
+    repeated or shared by different texts, a stored copy gives every row a
+    number of its own; otherwise the documents are not written again.
     """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        groups = near_text.near_duplicates(docs)
+        dropped = stored(groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")), "dropped")
+        return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
     rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
     groups = near_text.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
@@ -52,10 +57,17 @@ def blot_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, its copies numbered from 1, and what that was worked out from."""
-    taken = mixing.mix(docs).where("mix.repeats > 0")
-    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), "mix.repeats")).alias("copy")
-    return taken.select(*docs.columns, "mix.size", "mix.source_size", "mix.target", copies)
+    """Each document as often as the mix takes it.
+
+    The last column, ``mix`` or the next free name, numbers a document's copies
+    from 1 in ``copy`` and holds what that was worked out from.
+    """
+    mixed = mixing.mix(docs)
+    name = mixed.columns[-1]
+    repeats = F.sequence(F.lit(1).cast("bigint"), F.col(name)["repeats"])
+    copies = F.transform(repeats, lambda k: F.col(name).withField("copy", k))
+    taken = mixed.where(F.col(name)["repeats"] > 0)
+    return taken.select(*(F.col(f"`{c}`") for c in docs.columns), F.explode(copies).alias(name))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
