@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songtrail.functions.tracks import TRACK_URI_PREFIX
@@ -28,3 +28,22 @@ def build_playlists(posts_kept: DataFrame, post_tracks: DataFrame, feeds: DataFr
         "uri",
         F.transform("items", lambda x: F.concat(F.lit(TRACK_URI_PREFIX), x["track_id"])).alias("uris"),
     )
+
+
+def playlist_changes(lists: DataFrame) -> DataFrame:
+    """Links added to and removed from each feed's playlist since its last list, in the order of the lists.
+
+    ``lists`` is what ``build_playlists`` gives.  A day without a list leaves the
+    playlist as it was, so the last list can be older than a day.
+    """
+    last = F.lag("uris").over(Window.partitionBy("sub").orderBy("dt"))
+    before = F.coalesce(last, F.array().cast("array<string>"))
+    changes = lists.withColumn("before", before)
+    return changes.select(
+        "dt",
+        "sub",
+        "playlist",
+        "uri",
+        F.array_except("uris", "before").alias("added"),
+        F.array_except("before", "uris").alias("removed"),
+    )

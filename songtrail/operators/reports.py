@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songtrail.functions import titles
+from songtrail.operators.feeds import latest_fetch
 
 TOP_TRACKS_PER_MONTH = 10
 TOP_ARTISTS = 100
@@ -269,3 +270,47 @@ def title_shape_report(posts: DataFrame, post_tracks: DataFrame) -> DataFrame:
         F.count_if(F.col("track_id").isNotNull()).alias("found"),
     )
     return g.select("sub", "posts", "candidates", "parsed", "matchable", "found", (F.col("found") / F.col("posts")).alias("found_share"))
+
+
+def feed_rank_stability(listings: DataFrame) -> DataFrame:
+    """How many posts of each community are still listed, and at the same rank, one day later.
+
+    Only rows whose community has any listing on the next day can be judged.
+    """
+    kept = latest_fetch(listings).select("sub", "dt", "id", "rank")
+    listed = kept.select("sub", F.date_sub("dt", 1).alias("dt")).distinct().withColumn("followed", F.lit(True))
+    later = Window.partitionBy("sub", "id").orderBy("dt")
+    stays = F.coalesce(F.lead("dt").over(later) == F.date_add("dt", 1), F.lit(False))
+    rows = kept.withColumns({"stays": stays, "same": stays & (F.lead("rank").over(later) == F.col("rank"))})
+    counts = rows.join(listed, ["sub", "dt"], "left").groupBy("sub").agg(
+        F.count_if("followed").alias("followed"),
+        F.count_if("stays").alias("still_listed"),
+        F.count_if("same").alias("same_rank"),
+    )
+    return counts.withColumn("same_rank_share", F.try_divide("same_rank", "followed"))
+
+
+def release_days(albums: DataFrame) -> DataFrame:
+    """(album_id, release_date) of albums whose release is known to the day and is a real date."""
+    exact = (F.col("release_date_precision") == "day") & F.col("release_date").rlike(r"^\d{4}-\d{2}-\d{2}$")
+    days = albums.where(exact).select(F.col("id").alias("album_id"), F.col("release_date").try_cast("date").alias("release_date"))
+    return days.where("release_date is not null").groupBy("album_id").agg(F.min("release_date").alias("release_date"))
+
+
+def new_release_report(history: DataFrame, albums: DataFrame) -> DataFrame:
+    """Tracks released since the history began that were shared on or after their release day.
+
+    Posts dated before the release are ignored, as they can't have meant it.
+    """
+    began = history.agg(F.min("_meta_dt").alias("d")).first()["d"]
+    released = release_days(albums).where(F.col("release_date") >= F.lit(began).cast("date"))
+    shared = found(history).join(released, "album_id").where("_meta_dt >= release_date")
+    report = shared.groupBy("track_id", "release_date").agg(
+        F.any_value("track_name").alias("track_name"),
+        F.any_value("artist_name").alias("artist_name"),
+        F.min("_meta_dt").alias("first_dt"),
+        F.count_distinct("post_id").alias("posts"),
+        F.count_distinct("subreddit").alias("communities"),
+    )
+    days = F.datediff("first_dt", "release_date").alias("days_to_share")
+    return report.select("track_id", "track_name", "artist_name", "release_date", "first_dt", days, "posts", "communities")

@@ -17,8 +17,8 @@ from songtrail.functions import tracks as trk
 from songtrail.operators import catalog as cat
 from songtrail.operators import feeds as fd
 from songtrail.operators import history as hist
-from songtrail.operators import graph, lookup, models, playlists, reports, sketches
-from songtrail.plans import jobs, snapshot
+from songtrail.operators import discovery, forecast, graph, lookup, models, playlists, reports, sketches
+from songtrail.plans import backfill, jobs, snapshot
 from songtrail.plans.load import read_master
 from songtrail.session import new_work_dir, shared_root
 from songtrail.sources import raw_zone
@@ -246,6 +246,29 @@ def write_post_master(spark, root):
     )
 
 
+BACKFILL_COLUMNS = [
+    "post_id", "_meta_dt", "subreddit", "is_found", "track_id", "track_name", "track_popularity", "album_id", "artist_id",
+    "artist_name", "supporting_artists", "danceability", "tempo", "track_duration_seconds", "_meta_is_current", "_meta_is_original",
+]
+
+
+def backfill_missing_tracks(spark, root):
+    """Load the landed days, complete the track rows that never landed, and return the history rows this mended."""
+    work, _ = _landed_master(spark, root, "backfill")
+    done = backfill.backfill_tracks(
+        spark,
+        raw_zone.parse_lines(_t(spark, root, "landed_post_lines"), "posts"),
+        raw_zone.parse_lines(_t(spark, root, "landed_track_lines"), "tracks"),
+        _t(spark, root, "track_catalog"),
+        _t(spark, root, "audio_features"),
+        f"{work}/spotify",
+        f"{work}/post_master",
+        f"{work}/work",
+    )
+    mended = done.landed.select("post_id", F.col("dt").alias("_meta_dt"))
+    return read_master(spark, f"{work}/post_master").join(mended, ["post_id", "_meta_dt"], "left_semi").select(*BACKFILL_COLUMNS)
+
+
 def affected_days(spark, root):
     posts_lines, track_lines = _t(spark, root, "landed_post_lines"), _t(spark, root, "landed_track_lines")
     posts, post_bad = raw_zone.load_landed(posts_lines, "posts")
@@ -357,6 +380,31 @@ def build_playlists(spark, root):
     return playlists.build_playlists(kept, snap.post_tracks, feeds)
 
 
+def playlist_changes(spark, root):
+    return playlists.playlist_changes(build_playlists(spark, root))
+
+
+def feed_rank_stability(spark, root):
+    return reports.feed_rank_stability(_t(spark, root, "listings"))
+
+
+def new_release_report(spark, root):
+    return reports.new_release_report(history(spark, root), _t(spark, root, "album_details"))
+
+
+def recommend_tracks(spark, root):
+    return discovery.recommend_tracks(history(spark, root))
+
+
+def similar_tracks(spark, root):
+    shared = reports.found(history(spark, root)).select("track_id").distinct()
+    return discovery.similar_tracks(shared, _t(spark, root, "track_catalog"), _t(spark, root, "audio_features"))
+
+
+def forecast_scores(spark, root):
+    return forecast.forecast_scores(history(spark, root), f"{new_work_dir(spark, 'forecast')}/model")
+
+
 def batched_lookup(spark, root):
     """Matched ids dealt into requests of at most 50, each resolved against the catalogue."""
     catalog, features = _t(spark, root, "track_catalog"), _t(spark, root, "audio_features")
@@ -635,3 +683,63 @@ WITH RECURSIVE edges AS (
     GROUP BY u.a HAVING min(r.label) < (SELECT label FROM recurring.reach x WHERE x.node = u.a)
   )
 SELECT node AS artist_id, label AS cluster, count(*) OVER (PARTITION BY label) AS size FROM reach"""
+
+# The landed history with the missing track rows completed from the catalogue.
+BACKFILL_MISSING_TRACKS_SQL = (
+    "WITH lp AS (" + raw_zone.LANDED_POSTS_TYPED_SQL + "), lt AS (" + raw_zone.LANDED_TRACKS_TYPED_SQL + "),"
+    " landed AS (SELECT * EXCLUDE (file_path, line_no, bad) FROM lp WHERE NOT bad),"
+    " posts AS (SELECT DISTINCT ON (dt, sub, post_id) * FROM landed ANTI JOIN lt USING (dt, sub, post_id)),"
+    " completed AS (" + cat.ENRICHED_POSTS_SQL + "),"
+    " tracks AS (SELECT * EXCLUDE (file_path, line_no, bad) FROM lt WHERE NOT bad UNION ALL BY NAME"
+    "            SELECT * EXCLUDE (title, subreddit, score, upvote_ratio, artist, track) FROM completed),"
+    " enriched AS (SELECT * FROM landed LEFT JOIN tracks USING (dt, sub, post_id)),"
+    " stage AS (" + hist.STAGE_FROM_ENRICHED_SQL + "),"
+    " bad_days AS (SELECT dt AS _meta_dt FROM lp WHERE bad AND dt IS NOT NULL"
+    "              UNION SELECT dt FROM lt WHERE bad AND dt IS NOT NULL)"
+    " SELECT " + ", ".join(BACKFILL_COLUMNS) + " FROM (" + hist.RANGE_LOAD_SQL + ")"
+    " SEMI JOIN (SELECT post_id, dt AS _meta_dt FROM posts) USING (post_id, _meta_dt)"
+)
+
+PLAYLIST_CHANGES_SQL = (
+    "SELECT dt, sub, playlist, uri, list_filter(uris, lambda u: NOT list_contains(before, u)) AS added,"
+    " list_filter(before, lambda u: NOT list_contains(uris, u)) AS removed FROM (SELECT *,"
+    " coalesce(lag(uris) OVER (PARTITION BY sub ORDER BY dt), []) AS before FROM (" + BUILD_PLAYLISTS_SQL + "))"
+)
+
+FEED_RANK_STABILITY_SQL = """
+WITH kept AS (SELECT DISTINCT ON (dt, sub, id) sub, dt, id, rank FROM listings
+              ORDER BY dt, sub, id, fetched_at DESC, score DESC, rank),
+     days AS (SELECT DISTINCT sub, dt FROM listings)
+SELECT k.sub, count(d.dt) AS followed, count(n.id) AS still_listed, count(*) FILTER (WHERE n.rank = k.rank) AS same_rank,
+       CASE WHEN count(d.dt) > 0 THEN count(*) FILTER (WHERE n.rank = k.rank) / count(d.dt) END AS same_rank_share
+FROM kept k LEFT JOIN days d ON d.sub = k.sub AND d.dt = k.dt + 1
+LEFT JOIN kept n ON n.sub = k.sub AND n.id = k.id AND n.dt = k.dt + 1
+GROUP BY k.sub"""
+
+NEW_RELEASE_REPORT_SQL = HISTORY_CTE + """
+, released AS (SELECT id, min(TRY_CAST(release_date AS DATE)) AS release_date FROM album_details
+               WHERE release_date_precision = 'day' GROUP BY id)
+SELECT track_id, min(track_name) AS track_name, min(artist_name) AS artist_name, release_date, min(_meta_dt) AS first_dt,
+       CAST(min(_meta_dt) - release_date AS INTEGER) AS days_to_share, count(DISTINCT post_id) AS posts,
+       count(DISTINCT subreddit) AS communities
+FROM history JOIN released ON album_id = id
+WHERE is_found AND release_date >= (SELECT min(_meta_dt) FROM history) AND _meta_dt >= release_date
+GROUP BY track_id, release_date"""
+
+RECOMMEND_TRACKS_SQL = HISTORY_CTE + """
+, sets AS (SELECT DISTINCT subreddit, track_id FROM history WHERE is_found),
+  sizes AS (SELECT subreddit, count(*) AS n FROM sets GROUP BY subreddit),
+  pairs AS (SELECT a.subreddit AS s, b.subreddit AS o, count(*) / (min(na.n) + min(nb.n) - count(*)) AS jaccard
+            FROM sets a JOIN sets b ON a.track_id = b.track_id AND a.subreddit <> b.subreddit
+            JOIN sizes na ON na.subreddit = a.subreddit JOIN sizes nb ON nb.subreddit = b.subreddit GROUP BY ALL),
+  scores AS (SELECT s AS subreddit, track_id, round(sum(jaccard), 9) AS score FROM pairs JOIN sets ON o = subreddit
+             GROUP BY s, track_id),
+  names AS (SELECT track_id, min(track_name) AS track_name, min(artist_name) AS artist_name FROM history GROUP BY track_id)
+SELECT subreddit, CAST(row_number() OVER (PARTITION BY subreddit ORDER BY score DESC, track_id) AS INTEGER) AS position,
+       track_id, track_name, artist_name, score
+FROM scores ANTI JOIN sets USING (subreddit, track_id) JOIN names USING (track_id) WHERE score > 0
+QUALIFY position <= 10"""
+
+STREAM_REJECTED_TITLES_SQL = (
+    "SELECT dt, sub, id AS post_id, title, score, upvote_ratio FROM (" + fd.KEPT_LISTINGS_SQL + ") WHERE title IS NULL OR title = ''"
+)

@@ -119,7 +119,7 @@ def load_landed(lines: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     return good_rows(typed, kind), bad_lines(typed)
 
 
-def write_raw_tsv(df: DataFrame, root: str, kind: str) -> None:
+def write_raw_tsv(df: DataFrame, root: str, kind: str, add: bool = False) -> None:
     """Land rows as TSV under ``dt=/sub=`` folders.
 
     Only the (dt, sub) folders present in ``df`` are replaced; each holds one
@@ -127,7 +127,8 @@ def write_raw_tsv(df: DataFrame, root: str, kind: str) -> None:
     dealt to a fixed number of tasks by a hash of both keys: partitioning on
     the bare keys would be dropped as already satisfied by an upstream
     window on (dt, sub), whose shuffle adaptive execution may then coalesce
-    into a single task writing every folder.
+    into a single task writing every folder.  With ``add`` the rows become
+    further files beside those of the folders.
     """
     fields, _, _ = _layout(kind)
     LANDED_ROOTS.add(root.rstrip("/"))
@@ -135,7 +136,7 @@ def write_raw_tsv(df: DataFrame, root: str, kind: str) -> None:
     (
         df.select("dt", "sub", *fields)
         .repartition(tasks, F.xxhash64("dt", "sub"))
-        .write.mode("overwrite")
+        .write.mode("append" if add else "overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**TSV_OPTIONS)
         .partitionBy("dt", "sub")

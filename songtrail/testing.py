@@ -15,6 +15,7 @@ TABLES = [
     "audio_features",
     "landed_post_lines",
     "landed_track_lines",
+    "album_details",
 ]
 
 
