@@ -72,8 +72,14 @@ def top_posts(spark, root):
     return fd.top_posts(_t(spark, root, "listings"), _feeds(spark, root))
 
 
+def _land_posts(spark, root, work):
+    """Land the post snapshot with its quarantine below ``work`` and read it back."""
+    jobs.run_ingest(_t(spark, root, "listings"), _t(spark, root, "feed_config"), f"{work}/reddit", f"{work}/quarantine")
+    return raw_zone.read_posts(spark, f"{work}/reddit")
+
+
 def ingest_posts(spark, root):
-    return _posts(spark, root)
+    return _land_posts(spark, root, new_work_dir(spark, "ingest-posts"))
 
 
 def duplicate_stage_keys(spark, root):
@@ -158,8 +164,11 @@ def join_supporting(spark, root):
 
 
 def enrich_tracks(spark, root):
-    posts = _posts(spark, root)
-    return cat.enrich_tracks(posts, _t(spark, root, "track_catalog"), _t(spark, root, "audio_features"))
+    """Land the post snapshot, then the track rows of the landed posts, and read these back."""
+    work = new_work_dir(spark, "enrich-tracks")
+    posts = _land_posts(spark, root, work)
+    jobs.run_enrich(posts, _t(spark, root, "track_catalog"), _t(spark, root, "audio_features"), f"{work}/spotify")
+    return raw_zone.read_post_tracks(spark, f"{work}/spotify")
 
 
 def round_track_numbers(spark, root):

@@ -9,11 +9,14 @@ and line number instead of being loaded.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from songtrail import schemas
+from songtrail.sources import fs
 
 # Options that make the writer and reader round-trip every text value:
 # quotes are doubled, spaces are kept, empty text and null are both an empty field.
@@ -150,6 +153,32 @@ def clear_folder(spark: SparkSession, folder: str, kind: str) -> None:
     nothing.coalesce(1).write.mode("overwrite").options(**TSV_OPTIONS).csv(folder)
 
 
+def folders_of(rows: DataFrame) -> list[str]:
+    """The folders of the files named in ``_file``, at most one per file."""
+    folder = F.regexp_replace(F.col("_file"), "/[^/]*$", "")
+    return sorted(unquote(r[0]) for r in rows.select(folder.alias("f")).distinct().collect())
+
+
+def day_folders(spark: SparkSession, root: str, dates: list) -> list[str]:
+    """The existing ``dt=`` folders of ``dates`` below ``root``; only these are listed."""
+    paths = [f"{root.rstrip('/')}/dt={d.isoformat()}" for d in dates]
+    return [p for p in paths if fs.has_data(spark, p)]
+
+
+def clear_emptied(spark: SparkSession, root: str, kind: str, emptied: DataFrame) -> None:
+    """Clear the landed folders of (dt, sub) that no longer have a row to write.
+
+    A write replaces only folders it has rows for, so these would keep their
+    earlier ones.  There are few: a community's whole day must have lost its titles.
+    """
+    emptied = emptied.select("dt", "sub").distinct()
+    days = day_folders(spark, root, sorted(r[0] for r in emptied.select("dt").distinct().collect() if r[0] is not None))
+    if days:
+        landed = read_raw_tsv(spark, root, kind, days).withColumnRenamed("file_path", "_file")
+        for folder in folders_of(landed.join(emptied, ["dt", "sub"], "left_semi")):
+            clear_folder(spark, folder, kind)
+
+
 def read_raw_tsv(spark: SparkSession, root: str, kind: str, folders: list[str] | None = None) -> DataFrame:
     """Typed rows of a landed zone read from files, with ``_bad`` and the file path.
 
@@ -221,8 +250,6 @@ def expired_folders(lines: DataFrame, as_of="2025-01-01", days: int = 730) -> Da
 
 def raw_partitions(spark: SparkSession, root: str) -> list[tuple[str, str, str]]:
     """(path, dt, sub) of every ``dt=/sub=`` folder below a zone root."""
-    from songtrail.sources import fs
-
     found = []
     for status in fs.glob(spark, f"{root.rstrip('/')}/dt=*/sub=*"):
         path = status.getPath()
@@ -240,8 +267,6 @@ def expire_zone(spark: SparkSession, root: str, as_of, days: int = 730, drop: bo
     """
     import datetime as dt_
 
-    from songtrail.sources import fs
-
     limit = dt_.date.fromisoformat(str(as_of)) - dt_.timedelta(days=days)
     old = [p for p in raw_partitions(spark, root) if dt_.date.fromisoformat(p[1]) <= limit]
     if drop:

@@ -31,6 +31,11 @@ CHECKS = {
     "top_tracks_monthly": (runs.top_tracks_monthly, runs.TOP_TRACKS_MONTHLY_SQL),
     "community_overlap": (runs.community_overlap, runs.COMMUNITY_OVERLAP_SQL),
     "listing_repeats": (runs.listing_repeats, runs.LISTING_REPEATS_SQL),
+    "playlist_changes": (runs.playlist_changes, runs.PLAYLIST_CHANGES_SQL),
+    "feed_rank_stability": (runs.feed_rank_stability, runs.FEED_RANK_STABILITY_SQL),
+    "new_release_report": (runs.new_release_report, runs.NEW_RELEASE_REPORT_SQL),
+    "recommend_tracks": (runs.recommend_tracks, runs.RECOMMEND_TRACKS_SQL),
+    "backfill_missing_tracks": (runs.backfill_missing_tracks, runs.BACKFILL_MISSING_TRACKS_SQL),
     "build_playlists": (runs.build_playlists, runs.BUILD_PLAYLISTS_SQL),
 }
 
