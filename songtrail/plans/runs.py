@@ -72,16 +72,13 @@ def top_posts(spark, root):
     return fd.top_posts(_t(spark, root, "listings"), _feeds(spark, root))
 
 
-def _land_posts(spark, root, work):
-    """Land the post snapshot with its quarantine below ``work`` and read it back."""
+def ingest_posts(spark, root):
+    """Land the post snapshot with its quarantine and read it back."""
+    work = new_work_dir(spark, "ingest-posts")
     jobs.run_ingest(_t(spark, root, "listings"), _t(spark, root, "feed_config"), f"{work}/reddit", f"{work}/quarantine")
     return raw_zone.read_posts(spark, f"{work}/reddit")
 
 
-def ingest_posts(spark, root):
-    return _land_posts(spark, root, new_work_dir(spark, "ingest-posts"))
-
-
 def duplicate_stage_keys(spark, root):
     return hist.duplicate_stage_keys(_posts(spark, root)).select("post_id", "dt", "rows", "subs")
 
@@ -164,10 +161,9 @@ def join_supporting(spark, root):
 
 
 def enrich_tracks(spark, root):
-    """Land the post snapshot, then the track rows of the landed posts, and read these back."""
+    """Land the track rows of the post snapshot and read them back."""
     work = new_work_dir(spark, "enrich-tracks")
-    posts = _land_posts(spark, root, work)
-    jobs.run_enrich(posts, _t(spark, root, "track_catalog"), _t(spark, root, "audio_features"), f"{work}/spotify")
+    jobs.run_enrich(_posts(spark, root), _t(spark, root, "track_catalog"), _t(spark, root, "audio_features"), f"{work}/spotify")
     return raw_zone.read_post_tracks(spark, f"{work}/spotify")
 
 
