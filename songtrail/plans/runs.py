@@ -278,7 +278,8 @@ def affected_days(spark, root):
     posts_lines, track_lines = _t(spark, root, "landed_post_lines"), _t(spark, root, "landed_track_lines")
     posts, post_bad = raw_zone.load_landed(posts_lines, "posts")
     tracks, track_bad = raw_zone.load_landed(track_lines, "tracks")
-    latest = posts.agg(F.max("dt").alias("d")).first()["d"]
+    # a day whose lines are all bad has landed, too
+    latest = posts.select("dt").unionByName(post_bad.select("dt")).agg(F.max("dt").alias("d")).first()["d"]
     before = hist.slice_dates(posts, None, None).where(F.col("dt") < F.lit(latest))
     stage_before = hist.stage_records(before, tracks)
     failed = hist.failed_days(stage_before).select("_meta_dt").unionByName(
