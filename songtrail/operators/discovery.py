@@ -1,4 +1,4 @@
-"""Tracks a community or a listener may like next: by shared taste and by sound."""
+"""New music to listen to: by shared taste, by who shares it first, and by sound."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from songtrail import schemas
 from songtrail.operators import catalog as cat
 from songtrail.operators import reports
+from songtrail.session import shared_root
 
 TOP = 10
 
@@ -47,6 +48,50 @@ def recommend_tracks(history: DataFrame, top: int = TOP) -> DataFrame:
     return chosen.join(names, "track_id").select("subreddit", "position", "track_id", "track_name", "artist_name", "score")
 
 
+# --- by who shares first ---------------------------------------------------------------
+
+
+def tastemakers(history: DataFrame, details: DataFrame) -> DataFrame:
+    """How many tracks each author shared first, and how many other authors followed.
+
+    Authors who were first with a single track that others picked up have exactly
+    that track's followers, so these are counted once per track; only the
+    others' followers are gathered over their tracks.
+    """
+    shared_root(history.sparkSession)
+    known = details.where(F.col("author").isNotNull()).select(
+        F.col("id").alias("post_id"), F.col("dt").alias("_meta_dt"), F.col("sub").alias("subreddit"), "author"
+    )
+    posts = reports.found(history).select("post_id", "_meta_dt", "subreddit", "track_id")
+    shared = posts.join(known, ["post_id", "_meta_dt", "subreddit"]).groupBy("author", "track_id").agg(F.min("_meta_dt").alias("day"))
+    shared = shared.checkpoint()
+    tracks = shared.groupBy("track_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    shares = shared.join(tracks, "track_id")
+    is_first = F.col("day") == F.col("first")
+    led = is_first & (F.col("last") > F.col("first"))
+    authors = shares.groupBy("author").agg(
+        F.count("*").alias("tracks"),
+        F.count_if(is_first).alias("first_shared"),
+        F.count_if(led).alias("picked_up"),
+        F.max(F.when(led, F.col("track_id"))).alias("track"),
+    )
+    one = F.col("picked_up") == 1
+    leader = F.struct(one.alias("one"), F.when(one, F.col("track")).otherwise(F.col("author")).alias("name"))
+    authors = authors.withColumn("leader", leader)
+    leaders = shares.where(led).select("author", "track_id").join(authors.select("author", "leader"), "author")
+    followers = shares.where(~is_first).select("track_id", F.col("author").alias("follower"))
+    counts = (
+        leaders.select("leader", "track_id")
+        .distinct()
+        .join(followers, "track_id")
+        .groupBy("leader")
+        .agg(F.count_distinct("follower").alias("followers"))
+    )
+    return authors.join(counts, "leader", "left").select(
+        "author", "tracks", "first_shared", "picked_up", F.coalesce("followers", F.lit(0)).cast("bigint").alias("followers")
+    )
+
+
 # --- by sound ------------------------------------------------------------------------
 
 CELL = 2_000  # candidates in a cell of the index, about

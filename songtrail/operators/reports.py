@@ -15,6 +15,8 @@ from songtrail.operators.feeds import latest_fetch
 
 TOP_TRACKS_PER_MONTH = 10
 TOP_ARTISTS = 100
+TRENDS_PER_DAY = 10
+WEEK = 7
 
 
 def found(history: DataFrame) -> DataFrame:
@@ -314,3 +316,61 @@ def new_release_report(history: DataFrame, albums: DataFrame) -> DataFrame:
     )
     days = F.datediff("first_dt", "release_date").alias("days_to_share")
     return report.select("track_id", "track_name", "artist_name", "release_date", "first_dt", days, "posts", "communities")
+
+
+def community_engagement(posts: DataFrame, details: DataFrame) -> DataFrame:
+    """Posts, comments and distinct authors per community and month.
+
+    The number of comments runs on from day to day, so a post counts with that
+    of its latest day in the month that has details.
+    """
+    known = details.groupBy(F.col("id").alias("post_id"), "dt", "sub").agg(
+        F.max("author").alias("author"), F.max("num_comments").alias("num_comments")
+    )
+    rows = posts.select("post_id", "dt", "sub").join(known, ["post_id", "dt", "sub"], "left")
+    commented = F.when(F.col("num_comments").isNotNull(), F.col("dt"))
+    by_post = rows.groupBy("sub", F.trunc("dt", "month").cast("date").alias("month"), "post_id").agg(
+        F.max_by("num_comments", commented).alias("n"), F.collect_set("author").alias("authors")
+    )
+    # one row per author of a post, of which the first stands for the post
+    written = by_post.select("sub", "month", "n", F.posexplode_outer("authors").alias("place", "author"))
+    first = F.coalesce("place", F.lit(0)) == 0
+    counts = written.groupBy("sub", "month").agg(
+        F.count_if(first).alias("posts"),
+        F.coalesce(F.sum(F.when(first, F.col("n"))), F.lit(0)).cast("bigint").alias("comments"),
+        F.count(F.when(first, F.col("n"))).alias("detailed"),
+        F.count_distinct("author").alias("authors"),
+    )
+    per_post = F.try_divide("comments", "detailed").alias("comments_per_post")
+    return counts.select("sub", "month", "posts", "comments", per_post, "authors")
+
+
+def trending_tracks(history: DataFrame, top: int = TRENDS_PER_DAY) -> DataFrame:
+    """For each day the ``top`` tracks whose shares rose most between the last two weeks.
+
+    A share is a post naming a track, dated on its first day.  It counts as
+    recent for seven days and as earlier for the seven after those, so each
+    track's daily number of shares is dealt to the fourteen days it bears on.
+    Days before the fourteenth have no full week to compare with.
+    """
+    span = history.agg(F.date_add(F.min("_meta_dt"), 2 * WEEK - 1).alias("first"), F.max("_meta_dt").alias("last")).first()
+    shares = found(history).groupBy("track_id", "post_id").agg(F.min("_meta_dt").alias("day"))
+    daily = shares.groupBy("track_id", "day").agg(F.count("*").alias("n"))
+    offsets = F.explode(F.sequence(F.lit(0), F.lit(2 * WEEK - 1))).alias("age")
+    weeks = (
+        daily.select("track_id", "day", "n", offsets)
+        .select("track_id", "n", "age", F.date_add("day", F.col("age")).alias("dt"))
+        .where(F.col("dt").between(F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date")))
+        .groupBy("dt", "track_id")
+        .agg(
+            F.sum(F.when(F.col("age") < WEEK, F.col("n")).otherwise(0)).alias("recent"),
+            F.sum(F.when(F.col("age") >= WEEK, F.col("n")).otherwise(0)).alias("before"),
+        )
+        .where("recent > before")
+    )
+    order = Window.partitionBy("dt").orderBy(F.desc(F.col("recent") - F.col("before")), F.desc("recent"), "track_id")
+    best = weeks.withColumn("position", F.row_number().over(order)).where(F.col("position") <= F.lit(top))
+    names = found(history).groupBy("track_id").agg(
+        F.any_value("track_name").alias("track_name"), F.any_value("artist_name").alias("artist_name")
+    )
+    return best.join(names, "track_id").select("dt", "position", "track_id", "track_name", "artist_name", "recent", "before")

@@ -17,7 +17,7 @@ from songtrail.functions import tracks as trk
 from songtrail.operators import catalog as cat
 from songtrail.operators import feeds as fd
 from songtrail.operators import history as hist
-from songtrail.operators import discovery, forecast, graph, lookup, models, playlists, reports, sketches
+from songtrail.operators import discovery, forecast, graph, library, lookup, mentions, models, playlists, reports, sketches
 from songtrail.plans import backfill, jobs, snapshot
 from songtrail.plans.load import read_master
 from songtrail.session import new_work_dir, shared_root
@@ -274,6 +274,14 @@ def backfill_missing_tracks(spark, root):
     return read_master(spark, f"{work}/post_master").join(mended, ["post_id", "_meta_dt"], "left_semi").select(*BACKFILL_COLUMNS)
 
 
+def load_report(spark, root):
+    """Load all landed days and report how each of them fared."""
+    work, _ = _landed_master(spark, root, "load-report")
+    return jobs.landed_day_report(
+        _t(spark, root, "landed_post_lines"), _t(spark, root, "landed_track_lines"), read_master(spark, f"{work}/post_master")
+    )
+
+
 def affected_days(spark, root):
     posts_lines, track_lines = _t(spark, root, "landed_post_lines"), _t(spark, root, "landed_track_lines")
     posts, post_bad = raw_zone.load_landed(posts_lines, "posts")
@@ -398,6 +406,34 @@ def new_release_report(spark, root):
     return reports.new_release_report(history(spark, root), _t(spark, root, "album_details"))
 
 
+def genre_trends(spark, root):
+    return library.genre_trends(history(spark, root), _t(spark, root, "artist_details"))
+
+
+def music_library(spark, root):
+    """Store the library of shared tracks as a Parquet table and read it back."""
+    tracks = library.music_library(history(spark, root), _t(spark, root, "album_details"), _t(spark, root, "artist_details"))
+    path = f"{new_work_dir(spark, 'music-library')}/library"
+    tracks.write.parquet(path)
+    return spark.read.schema(tracks.schema).parquet(path)
+
+
+def community_engagement(spark, root):
+    return reports.community_engagement(_posts(spark, root), _t(spark, root, "post_details"))
+
+
+def trending_tracks(spark, root):
+    return reports.trending_tracks(history(spark, root))
+
+
+def tastemakers(spark, root):
+    return discovery.tastemakers(history(spark, root), _t(spark, root, "post_details"))
+
+
+def recover_missed_songs(spark, root):
+    return mentions.recover_missed_songs(_snapshot(spark, root).enriched, _t(spark, root, "track_catalog"))
+
+
 def recommend_tracks(spark, root):
     return discovery.recommend_tracks(history(spark, root))
 
@@ -749,3 +785,88 @@ QUALIFY position <= 10"""
 STREAM_REJECTED_TITLES_SQL = (
     "SELECT dt, sub, id AS post_id, title, score, upvote_ratio FROM (" + fd.KEPT_LISTINGS_SQL + ") WHERE title IS NULL OR title = ''"
 )
+
+# An artist's distinct genres in order; the list of the first artist of each track.
+ARTIST_GENRES_SQL = """(SELECT DISTINCT ON (id) id AS artist_id,
+  list_sort(list_distinct(list_filter(genres, lambda g: g IS NOT NULL))) AS genres FROM artist_details)"""
+
+GENRE_TRENDS_SQL = (
+    HISTORY_CTE + """
+, posts AS (SELECT DISTINCT subreddit, CAST(date_trunc('month', _meta_dt) AS DATE) AS month, post_id, artist_id
+            FROM history WHERE is_found),
+  totals AS (SELECT subreddit, month, count(DISTINCT post_id) AS total FROM posts GROUP BY ALL),
+  named AS (SELECT subreddit, month, post_id, unnest(genres) AS genre FROM posts JOIN """ + ARTIST_GENRES_SQL + """ USING (artist_id))
+SELECT subreddit, month, genre, count(DISTINCT post_id) AS posts, count(DISTINCT post_id) / any_value(total) AS share
+FROM named JOIN totals USING (subreddit, month) GROUP BY subreddit, month, genre"""
+)
+
+MUSIC_LIBRARY_SQL = (
+    HISTORY_CTE + """
+SELECT track_id, 'spotify:track:' || track_id AS link, any_value(track_name) AS track_name, any_value(artist_name) AS artist_name,
+       any_value(supporting_artists) AS supporting_artists, any_value(album_name) AS album_name,
+       any_value(release_date) AS release_date, coalesce(any_value(genres), []) AS genres,
+       any_value(danceability) AS danceability, any_value(energy) AS energy, any_value(valence) AS valence,
+       any_value(tempo) AS tempo, any_value(track_duration_seconds) AS track_duration_seconds,
+       min(_meta_dt) AS first_dt, max(_meta_dt) AS last_dt, count(DISTINCT post_id) AS posts,
+       list_sort(list_distinct(list(subreddit))) AS communities
+FROM history LEFT JOIN (SELECT DISTINCT ON (id) id AS album_id, release_date FROM album_details) USING (album_id)
+LEFT JOIN """ + ARTIST_GENRES_SQL + """ USING (artist_id)
+WHERE is_found GROUP BY track_id"""
+)
+
+COMMUNITY_ENGAGEMENT_SQL = POSTS_CTE + """
+, rows AS (SELECT p.sub, CAST(date_trunc('month', p.dt) AS DATE) AS month, p.post_id, p.dt, d.author, d.num_comments
+           FROM posts p LEFT JOIN (SELECT DISTINCT * FROM post_details) d ON d.id = p.post_id AND d.dt = p.dt AND d.sub = p.sub),
+  latest AS (SELECT sub, month, post_id, arg_max(num_comments, dt) FILTER (WHERE num_comments IS NOT NULL) AS n FROM rows GROUP BY ALL),
+  writers AS (SELECT sub, month, count(DISTINCT author) AS authors FROM rows GROUP BY ALL)
+SELECT sub, month, count(*) AS posts, CAST(coalesce(sum(n), 0) AS BIGINT) AS comments, sum(n) / count(n) AS comments_per_post,
+       any_value(authors) AS authors
+FROM latest JOIN writers USING (sub, month) GROUP BY sub, month"""
+
+TRENDING_TRACKS_SQL = HISTORY_CTE + """
+, shares AS (SELECT track_id, post_id, min(_meta_dt) AS day FROM history WHERE is_found GROUP BY ALL),
+  days AS (SELECT CAST(unnest(generate_series(min(_meta_dt) + 13, max(_meta_dt), INTERVAL 1 DAY)) AS DATE) AS dt FROM history),
+  weeks AS (SELECT dt, track_id, count(*) FILTER (WHERE day > dt - 7) AS recent, count(*) FILTER (WHERE day <= dt - 7) AS before
+            FROM days JOIN shares ON day BETWEEN dt - 13 AND dt GROUP BY ALL),
+  names AS (SELECT track_id, any_value(track_name) AS track_name, any_value(artist_name) AS artist_name FROM history GROUP BY ALL)
+SELECT dt, CAST(row_number() OVER (PARTITION BY dt ORDER BY recent - before DESC, recent DESC, track_id) AS INTEGER) AS position,
+       track_id, track_name, artist_name, recent, before
+FROM weeks JOIN names USING (track_id) WHERE recent > before QUALIFY position <= 10"""
+
+TASTEMAKERS_SQL = HISTORY_CTE + """
+, shares AS (SELECT author, track_id, min(_meta_dt) AS day FROM history JOIN post_details d
+             ON d.id = post_id AND d.dt = _meta_dt AND d.sub = subreddit WHERE is_found AND author IS NOT NULL GROUP BY ALL),
+  firsts AS (SELECT author, track_id, day, day = min(day) OVER (PARTITION BY track_id) AS leads FROM shares)
+SELECT a.author, count(DISTINCT a.track_id) AS tracks, count(DISTINCT a.track_id) FILTER (WHERE a.leads) AS first_shared,
+       count(DISTINCT b.track_id) AS picked_up, count(DISTINCT b.author) AS followers
+FROM firsts a LEFT JOIN shares b ON a.leads AND a.track_id = b.track_id AND b.day > a.day GROUP BY a.author"""
+
+LOAD_REPORT_SQL = LANDED_STAGE_CTE + """
+, loads AS (""" + hist.RANGE_LOAD_SQL + """),
+  days AS (SELECT DISTINCT TRY_CAST(regexp_extract(file_path, '(?:^|/)dt=([^/]*)/', 1) AS DATE) AS dt FROM landed_post_lines),
+  bad AS (SELECT dt, count(*) AS n FROM (SELECT DISTINCT dt, file_path, line_no FROM lp WHERE bad
+          UNION SELECT DISTINCT dt, file_path, line_no FROM lt WHERE bad) GROUP BY dt),
+  repeats AS (SELECT _meta_dt AS dt, count(*) AS n FROM (SELECT _meta_dt, post_id FROM stage GROUP BY ALL HAVING count(*) > 1) GROUP BY ALL),
+  missing AS (SELECT dt, count(DISTINCT (sub, post_id)) AS n FROM posts ANTI JOIN tracks
+              ON dt = t_dt AND sub = t_sub AND post_id = t_post_id GROUP BY dt),
+  stored AS (SELECT _meta_dt AS dt, count(*) AS n FROM loads GROUP BY ALL)
+SELECT dt, bad.n IS NULL AND repeats.n IS NULL AS loaded, coalesce(stored.n, 0) AS rows, coalesce(bad.n, 0) AS bad_lines,
+       coalesce(repeats.n, 0) AS repeated_posts, coalesce(missing.n, 0) AS untracked_posts
+FROM days LEFT JOIN stored USING (dt) LEFT JOIN bad USING (dt) LEFT JOIN repeats USING (dt) LEFT JOIN missing USING (dt)
+WHERE dt IS NOT NULL"""
+
+# Every word has two blanks on either side, so that two runs of words never share one.
+SPELT_SQL = (
+    "'  ' || array_to_string(list_filter(regexp_split_to_array(lower({text}), '[^\\p{{L}}\\p{{M}}\\p{{N}}]+'), lambda w: w <> ''), '    ') || '  '"
+)
+RECOVER_MISSED_SONGS_SQL = (
+    POSTS_CTE + ", enriched AS (" + cat.ENRICHED_POSTS_SQL + "),"
+    " missed AS (SELECT title, " + SPELT_SQL.format(text="title") + " AS t FROM (SELECT DISTINCT title FROM enriched WHERE track_id IS NULL)),"
+    " songs AS (SELECT id, name, artists[1].name AS artist_name, popularity, " + SPELT_SQL.format(text="name") + " AS s, "
+    + SPELT_SQL.format(text="artists[1].name") + " AS a FROM " + cat.CATALOG_SQL + "),"
+    " best AS (SELECT title, arg_min((id, name, artist_name), (-len(string_split(s, '    ')), -len(string_split(a, '    ')), -popularity, id)) AS b"
+    " FROM missed JOIN songs ON trim(s) <> '' AND trim(a) <> '' AND contains(t, s) AND contains(t, a)"
+    " AND (t LIKE '%' || s || '%' || a || '%' OR t LIKE '%' || a || '%' || s || '%') GROUP BY title)"
+    " SELECT title, b[1] AS track_id, b[2] AS track_name, b[3] AS artist_name,"
+    " (SELECT count(DISTINCT post_id) FROM posts WHERE posts.title = best.title) AS posts FROM best"
+)

@@ -16,6 +16,8 @@ TABLES = [
     "landed_post_lines",
     "landed_track_lines",
     "album_details",
+    "artist_details",
+    "post_details",
 ]
 
 

@@ -34,6 +34,13 @@ CHECKS = {
     "playlist_changes": (runs.playlist_changes, runs.PLAYLIST_CHANGES_SQL),
     "feed_rank_stability": (runs.feed_rank_stability, runs.FEED_RANK_STABILITY_SQL),
     "new_release_report": (runs.new_release_report, runs.NEW_RELEASE_REPORT_SQL),
+    "genre_trends": (runs.genre_trends, runs.GENRE_TRENDS_SQL),
+    "music_library": (runs.music_library, runs.MUSIC_LIBRARY_SQL),
+    "community_engagement": (runs.community_engagement, runs.COMMUNITY_ENGAGEMENT_SQL),
+    "trending_tracks": (runs.trending_tracks, runs.TRENDING_TRACKS_SQL),
+    "tastemakers": (runs.tastemakers, runs.TASTEMAKERS_SQL),
+    "load_report": (runs.load_report, runs.LOAD_REPORT_SQL),
+    "recover_missed_songs": (runs.recover_missed_songs, runs.RECOVER_MISSED_SONGS_SQL),
     "recommend_tracks": (runs.recommend_tracks, runs.RECOMMEND_TRACKS_SQL),
     "backfill_missing_tracks": (runs.backfill_missing_tracks, runs.BACKFILL_MISSING_TRACKS_SQL),
     "build_playlists": (runs.build_playlists, runs.BUILD_PLAYLISTS_SQL),
