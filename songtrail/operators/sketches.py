@@ -1,16 +1,12 @@
 """Approximate reports that stay cheap over the whole history.
 
 Distinct counts use HyperLogLog++ and quantiles Greenwald-Khanna summaries,
-both merged from map-side partial aggregates.  Heavy hitters use mergeable
-Misra-Gries summaries built per partition, so no task holds an exact count
-of every track.
+both merged from map-side partial aggregates.  Heavy hitters use Spark's
+frequent-items summaries, so no task holds an exact count of every track.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +14,10 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Counters per Misra-Gries summary: the undercount is at most N / (k + 1).
-HEAVY_COUNTERS = 20_000
+# Items that a heavy-hitter summary follows; an estimate is off by at most HEAVY_ERROR of all rows.
+TRACKED_ITEMS = 50_000
+HEAVY_ERROR = 0.0001
+SUMMARIES = 64
 
 
 def approx_distinct_artists(history: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -38,62 +36,23 @@ def approx_score_quantiles(posts: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     )
 
 
-def _summaries(keys: DataFrame, column: str, counters: int) -> DataFrame:
-    """Per-partition Misra-Gries summaries plus one null-key row holding the partition's row count."""
-
-    def reduce(counts: pd.Series, k: int) -> pd.Series:
-        if len(counts) <= k:
-            return counts
-        top = counts.sort_values(ascending=False)
-        cut = top.iloc[k]
-        top = top.iloc[:k] - cut
-        return top[top > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf[column].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = reduce(counts, counters)
-        if counts is not None and len(counts):
-            counts = reduce(counts, counters)
-            yield pd.DataFrame({column: counts.index.astype(str), "n": counts.values.astype("int64")})
-        yield pd.DataFrame({column: pd.Series([None], dtype=object), "n": [rows]})
-
-    part = keys.select(column).where(F.col(column).isNotNull()).mapInPandas(summarise, f"{column} string, n long")
-    return part.groupBy(column).agg(F.sum("n").alias("n"))
-
-
-def misra_gries(keys: DataFrame, column: str, counters: int = HEAVY_COUNTERS) -> DataFrame:
-    """Merged Misra-Gries summary: (key, lower-bound count) per candidate.
+def approx_top_tracks(history: DataFrame, share: float = 0.001) -> DataFrame:
+    """Tracks that hold more than ``share`` of all found rows, with an estimate of their rows.
 
-    Each partition keeps its ``counters`` largest counts minus the next
-    count; summing the partition summaries undercounts any key by at most
-    N / (counters + 1).
+    Partitions are summarised in ``SUMMARIES`` groups before the last merge, so
+    no single task has to merge the summary of every partition.
     """
-    return _summaries(keys, column, counters).where(F.col(column).isNotNull())
-
-
-def approx_top_tracks(
-    history: DataFrame, share: float = 0.001, counters: int = HEAVY_COUNTERS
-) -> DataFrame:
-    """Tracks whose row share exceeds ``share``, with a lower-bound row estimate.
-
-    The row total comes out of the same pass as the summaries (a null-key
-    row per partition), so the history is read once; the one-row total is
-    then joined to the merged candidates.
-    """
-    merged = _summaries(history.where(F.col("is_found")), "track_id", counters)
-    total = merged.where(F.col("track_id").isNull()).select(F.col("n").alias("_total"))
-    cut = F.greatest(
-        (F.lit(share) - F.lit(1.0 / (counters + 1))) * F.col("_total"), F.lit(share / 2.0) * F.col("_total")
+    rows = history.where(F.col("is_found")).select("track_id", (F.spark_partition_id() % SUMMARIES).alias("part"))
+    parts = rows.groupBy("part").agg(
+        F.expr(f"approx_top_k_accumulate(track_id, {TRACKED_ITEMS})").alias("summary"), F.count("*").alias("n")
     )
-    return (
-        merged.where(F.col("track_id").isNotNull())
-        .join(F.broadcast(total), F.lit(True))
-        .where(F.col("n") >= cut)
-        .select("track_id", F.col("n").cast("double").alias("rows_est"))
+    most = int(2 / share)
+    # grouped by a constant, as summaries of no rows at all can't be merged
+    merged = parts.withColumn("all", F.lit(True)).groupBy("all").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {TRACKED_ITEMS}), {most})").alias("top"),
+        F.sum("n").alias("total"),
+    )
+    tracks = merged.select("total", F.explode("top").alias("t"))
+    return tracks.where(F.col("t.count") >= (share - HEAVY_ERROR) * F.col("total")).select(
+        F.col("t.item").alias("track_id"), F.col("t.count").cast("double").alias("rows_est")
     )

@@ -481,8 +481,7 @@ def track_mood_clusters(spark, root):
 
 
 def song_post_classifier(spark, root):
-    snap = _snapshot(spark, root)
-    return models.song_post_classifier(snap.posts, snap.post_tracks)
+    return models.song_post_classifier(_posts(spark, root), _t(spark, root, "track_catalog"))
 
 
 def search_relevance_match(spark, root):

@@ -3,20 +3,20 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from songtrail.operators import graph, models, sketches
+from songtrail.operators import catalog, graph, mentions, models, sketches
 from songtrail.plans import runs
 
 
-def test_misra_gries_bounds(spark):
-    # made-up skewed keys: one key holds a third of the rows
-    rows = [("hot",)] * 3000 + [(f"k{i % 700}",) for i in range(6000)]
-    df = spark.createDataFrame(rows, "track_id string").repartition(4)
-    counters = 50
-    est = {r["track_id"]: r["n"] for r in sketches.misra_gries(df, "track_id", counters).collect()}
-    exact = {r["track_id"]: r["n"] for r in df.groupBy("track_id").agg(F.count("*").alias("n")).collect()}
-    bound = len(rows) / (counters + 1)
-    assert est["hot"] <= exact["hot"] and exact["hot"] - est["hot"] <= bound
-    assert all(exact[k] - bound <= v <= exact[k] for k, v in est.items())
+def test_heavy_hitters_among_many_rare_tracks(spark):
+    # made-up history: one track holds a third of the rows, two hundred are frequent, most are rare
+    n = F.col("id")
+    track = F.when(n % 3 == 0, "hot").when(n % 3 == 1, F.concat(F.lit("f"), n % 200)).otherwise(F.concat(F.lit("r"), n))
+    history = spark.range(0, 600_000, 1, 7).select(track.alias("track_id"), F.lit(True).alias("is_found"))
+    exact = {r["track_id"]: r["count"] for r in history.groupBy("track_id").count().where("count > 600").collect()}
+    got = {r["track_id"]: r["rows_est"] for r in sketches.approx_top_tracks(history).collect()}
+    assert len(exact) == 201 and set(got) == set(exact)
+    assert all(abs(got[k] - exact[k]) <= 60 for k in got)
+    assert sketches.approx_top_tracks(history.where("not is_found")).collect() == []
 
 
 def test_heavy_hitters_on_history(spark, small):
@@ -111,6 +111,38 @@ def test_classifier_beats_fixed_rules_on_held_out_titles(spark, data_dir):
     assert m["test"]["accuracy"] > 0.75
 
 
+def test_titles_are_songs_whatever_separates_the_names(spark):
+    # made-up titles and catalogue
+    songs = spark.createDataFrame(
+        [("t1", "Paper Moon", 40, [("a", "Nova Lane")]), ("t2", "Moon", 90, [("a", "Nova Lane")]), ("t3", "Lane", 90, [("a", "Nova Lane")])],
+        "id string, name string, popularity bigint, artists array<struct<id:string,name:string>>",
+    )
+    titles = ["Nova Lane - Paper Moon", "NOVA LANE \u2013 paper moon!", "Paper Moon by Nova Lane", "Moon, Nova Lane", "Nova Lane", "Paper Moon - Nova", "", "?"]
+    posts = spark.createDataFrame([(t, None, None) for t in titles], "title string, artist string, track string")
+    found = {r["title"]: r["track_id"] for r in mentions.mentioned_songs(posts.select("title"), songs).collect()}
+    assert found == dict(zip(titles[:4], ["t1", "t1", "t1", "t2"], strict=True))
+    labels = {r["title"]: r["label"] for r in models.title_examples(posts, songs).collect()}
+    assert labels == {t: float(t in titles[:4]) for t in titles}
+
+
+def test_learned_rule_knows_titles_with_an_en_dash(spark, data_dir):
+    scored = runs.song_post_classifier(spark, f"{data_dir}/sf0.01").where("split = 'test' and title like '%\u2013%' and label = 1")
+    found = scored.agg(F.count("*").alias("n"), F.avg("prediction").alias("learned"), F.avg("rule").alias("rule")).first()
+    assert found["n"] >= 10 and found["learned"] > 0.8 > found["rule"]
+
+
+def test_misspelt_songs_are_found(spark, small):
+    songs = spark.read.parquet(f"{small}/track_catalog.parquet")
+    best = catalog.best_match(songs).where("length(track_key) >= 8")
+    # made-up misspellings: the fourth letter of each song is missing
+    misspelt = best.select(
+        F.lit("d").alias("dt"), F.lit("s").alias("sub"), F.col("track_id").alias("post_id"), F.col("artist_key").alias("artist"),
+        F.concat(F.substring("track_key", 1, 3), F.expr("substring(track_key, 5)")).alias("track"),
+    )
+    found = models.search_relevance_match(misspelt, songs).agg(F.avg((F.col("track_id") == F.col("post_id")).cast("int")), F.count("*")).first()
+    assert found[1] == best.count() and found[0] > 0.95
+
+
 def test_search_tolerates_typos_and_word_order(spark):
     # made-up posts with a typo and swapped words; catalogue of three tracks
     cat = spark.createDataFrame(
