@@ -56,7 +56,7 @@ def cover(x: np.ndarray) -> Ball:
         found = Ball(int(members[0]), float(apart[members[0], members].max()), members)
         if len(members) <= LEAF or found.radius == 0.0:
             return found
-        while reach > found.radius:
+        while reach >= found.radius:  # so that no child holds all members
             reach /= 2
         rest = members
         while len(rest):
@@ -170,7 +170,7 @@ def usable(vector: str = "embedding"):
     return F.coalesce(F.forall(vector, good) & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def _parts(distinct: DataFrame) -> DataFrame:
+def _parts(distinct: DataFrame, least: float) -> DataFrame:
     """Deal each space's vectors into parts; one row per vector and meeting."""
     large = {r.space: r.n for r in distinct.groupBy("space").agg(F.count("*").alias("n")).where(F.col("n") > CELL).collect()}
     if not large:
@@ -196,7 +196,7 @@ def _parts(distinct: DataFrame) -> DataFrame:
         known = plan.setdefault(r.space, [])
         start = known[-1][2] + known[-1][3] if known else 0
         known.append((r.cell, r.radius, start, -(-r.n // CELL)))
-    reach = float(distance(np.float64(LEAST))) + SLACK
+    reach = float(distance(np.float64(least))) + SLACK
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -242,7 +242,7 @@ def near_vectors(vectors: DataFrame, least: float = LEAST) -> DataFrame:
     good = good.withColumn("same", _content(F.col("space")))
     classes = good.groupBy("same").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("space").alias("space"), F.first("embedding").alias("embedding"))
     classes = stored(classes, "vectors")
-    met = _parts(classes.drop("same")).repartition("space", "low", "high").sortWithinPartitions("space", "low", "high")
+    met = _parts(classes.drop("same"), least).repartition("space", "low", "high").sortWithinPartitions("space", "low", "high")
     found = stored(met.mapInPandas(_meetings(least), "id bigint, links bigint, other bigint"), "vector-links")
     joined = components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))

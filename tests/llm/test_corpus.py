@@ -95,6 +95,15 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch, cell):
     assert all(got[k].n_links == 0 and got[k].component_id == k for k in range(900, 906))
 
 
+def test_lower_threshold_keeps_links_between_cells(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL", 16)
+    turn = np.linspace(0, 2 * np.pi, 240, endpoint=False)
+    x = np.stack([np.cos(turn), np.sin(turn)], axis=1)
+    table = spark.createDataFrame([(k, [float(v) for v in row], 1) for k, row in enumerate(x)], "vec_id bigint, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in near_vectors.near_vectors(table, least=0.4).collect()}
+    assert got == dict(enumerate(((x @ x.T >= 0.4).sum(axis=1) - 1).tolist()))
+
+
 def test_mix_meets_its_targets(spark):
     rng = np.random.default_rng(3)
     names = [["a", "b", None, "é"][k] for k in rng.choice(4, 400, p=[0.1, 0.4, 0.2, 0.3])]
