@@ -46,19 +46,22 @@ def mentioned_songs(titles: DataFrame, catalog: DataFrame) -> DataFrame:
     longest artist, the most popular, the smallest id.  The title's runs are
     first looked up as artists, then the words beside a found artist as songs of
     that artist: both lookups meet one row per key, however common the name.
+    Titles and catalogue grow together, so the lookups merge sorted rows and hold
+    neither side in memory; a run travels with its title only, which is split anew.
     """
     songs = named_songs(catalog)
     longest = songs.agg(F.max("song_words").alias("song"), F.max("artist_words").alias("artist")).first()
     split = titles.select("title", words("title").alias("words")).where(F.size("words") > 1)
     artists = songs.select("artist").distinct()
-    runs = split.select("title", "words", F.explode(word_runs(F.col("words"), longest["artist"] or 1)).alias("run"))
-    with_artist = runs.withColumn("artist", F.col("run.text")).join(artists, "artist")
-    end = F.col("run.start") + F.col("run.length")
-    before = F.slice("words", F.lit(1), F.col("run.start") - 1)
+    runs = split.select("title", F.explode(word_runs(F.col("words"), longest["artist"] or 1)).alias("run"))
+    runs = runs.select("title", F.col("run.start").alias("start"), F.col("run.length").alias("length"), F.col("run.text").alias("artist"))
+    with_artist = runs.hint("merge").join(artists, "artist").withColumn("words", words("title"))
+    end = F.col("start") + F.col("length")
+    before = F.slice("words", F.lit(1), F.col("start") - 1)
     after = F.slice("words", end, F.size("words") - end + 1)
     sides = with_artist.select("title", "artist", F.explode(F.array(before, after)).alias("side"))
     beside = sides.select("title", "artist", F.explode(word_runs(F.col("side"), longest["song"] or 1)["text"]).alias("song"))
-    named = beside.join(songs, ["artist", "song"])
+    named = beside.hint("merge").join(songs, ["artist", "song"])
     order = F.struct((-F.col("song_words")).alias("song"), (-F.col("artist_words")).alias("artist"), "best")
     return named.groupBy("title").agg(F.min(order)["best"].alias("best")).select(
         "title", F.col("best.id").alias("track_id"), F.col("best.name").alias("track_name"), "best.artist_name"
@@ -69,4 +72,4 @@ def recover_missed_songs(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     """Songs named by the titles of posts that were left without a track, and how many posts have each title."""
     missed = enriched.where(F.col("track_id").isNull()).select("title").distinct()
     posts = enriched.groupBy("title").agg(F.count_distinct("post_id").alias("posts"))
-    return mentioned_songs(missed, catalog).join(posts, "title")
+    return mentioned_songs(missed, catalog).hint("merge").join(posts, "title")

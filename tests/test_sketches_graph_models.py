@@ -163,3 +163,15 @@ def test_search_tolerates_typos_and_word_order(spark):
     ).withColumn("dt", F.col("dt").cast("date"))
     got = {r["post_id"]: r["track_id"] for r in models.search_relevance_match(posts, cat).collect()}
     assert got == {"p1": "t1", "p2": "t2", "p3": None}
+
+
+def test_songs_in_titles_are_looked_up_without_broadcasts(spark, capsys):
+    # made-up title and song; titles and catalogue both grow, so neither may be gathered in one place
+    songs = spark.createDataFrame(
+        [("t1", "Moon", 40, [("a", "Nova")])], "id string, name string, popularity bigint, artists array<struct<id:string,name:string>>"
+    )
+    posts = spark.createDataFrame([("Moon by Nova", "p1", None)], "title string, post_id string, track_id string")
+    found = mentions.recover_missed_songs(posts, songs)
+    assert [(r.title, r.track_id, r.posts) for r in found.collect()] == [("Moon by Nova", "t1", 1)]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
