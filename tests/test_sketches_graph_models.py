@@ -175,3 +175,12 @@ def test_songs_in_titles_are_looked_up_without_broadcasts(spark, capsys):
     assert [(r.title, r.track_id, r.posts) for r in found.collect()] == [("Moon by Nova", "t1", 1)]
     found.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_similar_texts_are_joined_without_broadcasts(spark, capsys):
+    # made-up texts; a text has far more bands than letters, so they may not be gathered in one place
+    wanted, known = (spark.createDataFrame([(t,)], "text string") for t in ("nova lane papr moon", "nova lane paper moon"))
+    found = models.similar_keys(wanted, known)
+    assert [(r.wanted, r.known) for r in found.collect()] == [("nova lane papr moon", "nova lane paper moon")]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
