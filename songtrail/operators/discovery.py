@@ -129,14 +129,19 @@ def _matrix(sounds: pd.Series) -> np.ndarray:
 
 
 def _nearest_cells(centres: np.ndarray, probes: int):
-    """Adds ``cells``: the ``probes`` cells whose centres are next to a sound, nearest first."""
+    """Adds ``cells``: the ``probes`` cells whose centres are next to a sound, in any order.
+
+    A sound's own length is the same for all centres, so it is left out of the distances.
+    """
+    lengths = (centres**2).sum(axis=1)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start : start + 500]
-                order = np.argsort(_squares(_matrix(part.sound), centres), axis=1, kind="stable")[:, :probes]
-                yield part.assign(cells=list(order.astype(np.int32)))
+                far = lengths - 2 * _matrix(part.sound) @ centres.T
+                near = np.argpartition(far, min(probes, len(centres)) - 1, axis=1)[:, :probes]
+                yield part.assign(cells=list(near.astype(np.int32)))
 
     return assign
 
