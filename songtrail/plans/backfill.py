@@ -58,10 +58,14 @@ def backfill_tracks(
     nothing; a finished one leaves none to find.  Days that fail their checks
     are reported and left alone.
     """
+    # every step below reads the landed rows again: parse them once
+    posts, tracks = posts.persist(), tracks.persist()
     path = f"{work_dir.rstrip('/')}/backfill-{uuid.uuid4().hex[:10]}"
     missing_tracks(posts, tracks, catalog, features).write.parquet(path)
     missing = spark.read.parquet(path)
     if missing.isEmpty():
+        posts.unpersist()
+        tracks.unpersist()
         return Backfill(missing, None)
     days = missing.select("dt").distinct()
     of_days = lambda rows: rows.join(F.broadcast(days), "dt", "left_semi")
@@ -70,5 +74,7 @@ def backfill_tracks(
     bad = raw_zone.bad_lines(of_days(posts)).select("dt").unionByName(raw_zone.bad_lines(of_days(tracks)).select("dt")).distinct()
     bad = bad.select(F.col("dt").alias("_meta_dt"), F.array(F.lit("bad_line")).alias("reasons"))
     report = upsert_stage(spark, master_path, stage, work_dir, extra_failed=bad)
+    posts.unpersist()
+    tracks.unpersist()
     raw_zone.write_raw_tsv(missing, tracks_root, "tracks", add=True)
     return Backfill(missing, report)
